@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions.
@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -61,3 +62,13 @@ def job_folder(spark: SparkSession, kind: str, *parts: str) -> str:
     """A stable folder for one job's state, keyed by the job's inputs."""
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return posixpath.join(checkpoint_root(spark), "fraudlens", kind, digest)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a later step reads the same expensive rows more than once (counting
+    then selecting); the rows survive the loss of the executors that computed them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
