@@ -4,7 +4,8 @@ A window with an ``orderBy`` and no ``partitionBy`` moves the whole table into o
 task. These helpers range-partition the rows into ``buckets`` ordered slices
 (Spark samples the keys to balance them), compute the result inside each slice
 and then fix up slice boundaries from a table with one row per slice, which is
-the only thing broadcast.
+the only thing broadcast. Inputs are small derived tables (one row per distinct
+score, per sender or per step), which are checkpointed once with their slice.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.session import materialize
+
 
 def _default_buckets(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
@@ -24,9 +27,16 @@ def _order(c: str, descending: bool) -> Column:
 
 
 def _sliced(df: DataFrame, order_col: str, descending: bool, buckets: int | None) -> DataFrame:
+    """Range-partition into ordered slices and store each row's slice.
+
+    Range bounds come from a sample whose outcome depends on the order rows arrive
+    in, so the slice of every row is written once to the checkpoint folder; the
+    per-slice pass and the boundary table then agree on the same slices.
+    """
     n = buckets or _default_buckets(df)
-    return df.repartitionByRange(n, _order(order_col, descending)).withColumn(
+    ranged = df.repartitionByRange(n, _order(order_col, descending)).withColumn(
         "_slice", F.spark_partition_id())
+    return materialize(ranged)
 
 
 def global_lag(df: DataFrame, order_col: str, value_cols: Sequence[str],
