@@ -118,12 +118,12 @@ def stratified_subsample_approx(df: DataFrame, frac: float, target_col: str = LA
 
 
 def stratified_split(df: DataFrame, test_size: float = 0.3, target_col: str = LABEL,
-                     seed: int = 42, id_col: str = ID) -> DataFrame:
+                     seed: int = 42, id_col: str = ID, salt: str = "split") -> DataFrame:
     """Add ``is_test``: exactly ``round(test_size * n)`` rows of each class (halves
     to even) are test rows, the rest training rows."""
     _check_fraction(test_size, "test_size")
     out = rank_segments(df, [target_col], lambda n: F.array(_round_half_even(n, test_size)),
-                        seed, "split", id_col)
+                        seed, salt, id_col)
     return out.withColumn("is_test", F.col("_segment") == 0).drop("_segment")
 
 
