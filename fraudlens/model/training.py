@@ -63,7 +63,7 @@ def boosted_trees(settings: BoostedTreeSettings, label: str = LABEL) -> GBTClass
         maxIter=settings.max_iter, stepSize=settings.step_size, maxDepth=settings.max_depth,
         subsamplingRate=settings.subsampling_rate,
         featureSubsetStrategy=settings.feature_subset_strategy, maxBins=settings.max_bins,
-        seed=settings.seed, cacheNodeIds=True, checkpointInterval=10)
+        seed=settings.seed, cacheNodeIds=False, checkpointInterval=10)
 
 
 def fraud_probability(scored: DataFrame) -> DataFrame:

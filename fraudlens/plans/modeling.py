@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.model import training
-from fraudlens.model.encoding import class_counts, fit_levels, fit_scaling, onehot_slots, scaled_expr
+from fraudlens.model.encoding import fit_levels, fit_scaling, onehot_slots, scaled_expr
 from fraudlens.model.scoring import score_transactions
 from fraudlens.model.tuning import random_search
 from fraudlens.operators.sampling import kfold_assign, stratified_fraction
@@ -72,7 +72,6 @@ def pca_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negatives over positives among the training rows of the stratified split."""
     split = training.split_rows(history_features(spark, data_dir), seed=SEED)
-    n0, n1 = class_counts(split.filter(~F.col("is_test")))
     out = split.filter(~F.col("is_test")).agg(
         F.count_if(F.col("isFraud") == 0).alias("n_neg"),
         F.count_if(F.col("isFraud") == 1).alias("n_pos"))
