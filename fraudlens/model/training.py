@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.model.encoding import ClassWeigher, FraudFeatureEncoder
 from fraudlens.operators import metrics
-from fraudlens.operators.features import exact_median
+from fraudlens.operators.features import exact_median_gap
 from fraudlens.operators.sampling import stratified_split
-from fraudlens.operators.sender_scan import ordered_scan
 from fraudlens.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from fraudlens.session import ensure_checkpoint_dir, materialize
 
@@ -71,12 +70,10 @@ def fraud_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("fraud_probability", vector_to_array("probability")[1])
 
 
-def sender_gap_median(df: DataFrame, tie: str = "txn_id") -> float:
+def sender_gap_median(df: DataFrame) -> float:
     """Exact median step gap between consecutive transactions of a sender (0 if none)."""
-    base = df.filter(F.col("nameOrig").isNotNull()).withColumn("_v", F.lit(0.0))
-    scanned = ordered_scan(base, ["nameOrig"], "step", tie, "_v").withColumn(
-        "_gap", (F.col("step") - F.col("_prev_order")).cast("double"))
-    value = exact_median(scanned, "_gap").first()["_median"]
+    rows = df.filter(F.col("nameOrig").isNotNull())
+    value = exact_median_gap(rows, ["nameOrig"]).first()["_median"]
     return float(value) if value is not None else 0.0
 
 
