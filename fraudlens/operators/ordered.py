@@ -26,7 +26,8 @@ def _order(c: str, descending: bool) -> Column:
     return F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()
 
 
-def _sliced(df: DataFrame, order_col: str, descending: bool, buckets: int | None) -> DataFrame:
+def _sliced(df: DataFrame, order_cols: Sequence[str], descending: bool,
+            buckets: int | None) -> DataFrame:
     """Range-partition into ordered slices and store each row's slice.
 
     Range bounds come from a sample whose outcome depends on the order rows arrive
@@ -34,7 +35,7 @@ def _sliced(df: DataFrame, order_col: str, descending: bool, buckets: int | None
     per-slice pass and the boundary table then agree on the same slices.
     """
     n = buckets or _default_buckets(df)
-    ranged = df.repartitionByRange(n, _order(order_col, descending)).withColumn(
+    ranged = df.repartitionByRange(n, *[_order(c, descending) for c in order_cols]).withColumn(
         "_slice", F.spark_partition_id())
     return materialize(ranged)
 
@@ -45,7 +46,7 @@ def global_lag(df: DataFrame, order_col: str, value_cols: Sequence[str],
 
     ``order_col`` must be unique and non-NULL. The first row overall gets NULL.
     """
-    sliced = _sliced(df, order_col, descending, buckets)
+    sliced = _sliced(df, [order_col], descending, buckets)
     w = Window.partitionBy("_slice").orderBy(_order(order_col, descending))
     inner = sliced.withColumns({f"_lag_{c}": F.lag(c).over(w) for c in value_cols}).withColumn(
         "_pos", F.row_number().over(w))
@@ -63,20 +64,30 @@ def global_lag(df: DataFrame, order_col: str, value_cols: Sequence[str],
     return fixed.drop("_slice", "_pos", *[f"_edge_{c}" for c in value_cols])
 
 
-def global_running_sum(df: DataFrame, order_col: str, sum_cols: Sequence[str],
-                       descending: bool = False, buckets: int | None = None) -> DataFrame:
+def global_running_sum(df: DataFrame, order_col: str | Sequence[str], sum_cols: Sequence[str],
+                       descending: bool = False, buckets: int | None = None,
+                       partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``_cum_<c>``: the sum of ``c`` over all rows up to and including this one
-    in ``order_col`` order. ``order_col`` must be unique and non-NULL."""
-    sliced = _sliced(df, order_col, descending, buckets)
-    w = Window.partitionBy("_slice").orderBy(_order(order_col, descending)).rowsBetween(
-        Window.unboundedPreceding, 0)
+    in the order of ``order_col`` (one or more columns), restarting for each value of
+    ``partition_cols``. The order must be unique within a partition and non-NULL.
+
+    Slices are ranges of (partition, order); per-slice totals give each slice its
+    offset within its partition, so a partition may span many slices.
+    """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    parts = list(partition_cols)
+    sliced = _sliced(df, [*parts, *order], descending, buckets)
+    w = (Window.partitionBy("_slice", *parts).orderBy(*[_order(c, descending) for c in order])
+         .rowsBetween(Window.unboundedPreceding, 0))
     inner = sliced.withColumns({f"_in_{c}": F.sum(c).over(w) for c in sum_cols})
-    totals = sliced.groupBy("_slice").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    wb = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("_slice", *parts).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    wb = Window.partitionBy(*parts).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_slice", *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_off_{c}")
-                    for c in sum_cols])
-    joined = inner.join(F.broadcast(offsets), "_slice", "left")
+        "_slice", *parts, *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_off_{c}")
+                            for c in sum_cols])
+    # With no partition columns the offset table has one row per slice.
+    offsets = F.broadcast(offsets) if not parts else offsets
+    joined = inner.join(offsets, ["_slice", *parts], "left")
     out = joined.withColumns({
         f"_cum_{c}": F.col(f"_off_{c}") + F.col(f"_in_{c}") for c in sum_cols})
     return out.drop("_slice", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])

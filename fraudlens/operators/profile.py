@@ -23,6 +23,7 @@ from fraudlens.functions.columns import (
     log10_plus_one,
     max_amount_flag,
 )
+from fraudlens.operators.quantiles import exact_quantiles
 from fraudlens.schema import FRAUD_TYPES, LABEL, MAX_TRANSACTION_AMOUNT, MONEY_COLUMNS
 
 # Relative rank error allowed for approximate quantiles; percentile_approx's
@@ -58,36 +59,42 @@ def table_profile(df: DataFrame) -> DataFrame:
                         F.lit(len(fields)).cast("int").alias("column_count"))
 
 
+def _long_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
+                       for c in columns])
+    return df.select(*keys, F.inline(values))
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str], approx: bool = False,
                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column's non-NULL values.
 
-    Exact quartiles interpolate linearly between the two nearest ranks. With
-    ``approx`` they come from percentile_approx, a value of the column whose rank
-    is within ``count / accuracy`` of the exact rank.
+    Exact quartiles interpolate linearly between the two nearest ranks and come from
+    ``exact_quantiles`` (no single-task merge). With ``approx`` they come from
+    percentile_approx: a value of the column whose rank is within
+    ``count / accuracy`` of the exact rank.
     """
-    def quartiles(c: Column) -> Column:
-        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        return F.percentile_approx(c, qs, accuracy) if approx else F.percentile(c, qs)
-
     stats = []
     for name in columns:
         c = F.col(name).cast("double")
-        q = quartiles(c)
-        stats.append(F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(c).alias("count"),
-            F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"),
-            F.min(c).alias("min"),
-            q.alias("_q"),
-            F.max(c).alias("max"),
-        ))
+        fields = [F.lit(name).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
+                  F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max")]
+        if approx:
+            qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+            fields.append(F.percentile_approx(c, qs, accuracy).alias("_q"))
+        stats.append(F.struct(*fields))
     wide = df.agg(F.array(*stats).alias("_s")).select(F.inline("_s"))
-    return wide.select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].cast("double").alias("p25"), F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p75"), "max")
+    if approx:
+        quartiles = wide.select("column_name", *[F.col("_q")[i].cast("double").alias(n)
+                                                 for i, n in enumerate(("p25", "p50", "p75"))])
+        wide = wide.drop("_q")
+    else:
+        q = exact_quantiles(_long_values(df, columns), ["column_name"], "v", [0.25, 0.5, 0.75])
+        quartiles = q.groupBy("column_name").agg(*[
+            F.max(F.when(F.col("q") == p, F.col("quantile"))).alias(n)
+            for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    return wide.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def _pair_corr(a: Column, b: Column) -> tuple[Column, Column]:
@@ -166,17 +173,23 @@ def class_mean_median(df: DataFrame, columns: Sequence[str] = MONEY_COLUMNS,
                       label: str = LABEL, approx: bool = False,
                       accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Mean and median of each column per label, in long form
-    ``(label, column_name, statistic, value)``."""
+    ``(label, column_name, statistic, value)``; the exact median averages the two
+    middle values and comes from ``exact_quantiles``."""
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        med = F.percentile_approx(x, 0.5, accuracy).cast("double") if approx else F.median(x)
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.lit("mean").alias("statistic"),
-                             F.avg(x).alias("value")))
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.lit("median").alias("statistic"),
-                             med.alias("value")))
-    wide = df.groupBy(label).agg(F.array(*aggs).alias("_s"))
-    return wide.select(label, F.inline("_s"))
+        fields = [F.lit(c).alias("column_name"), F.avg(x).alias("mean")]
+        if approx:
+            fields.append(F.percentile_approx(x, 0.5, accuracy).cast("double").alias("median"))
+        aggs.append(F.struct(*fields))
+    wide = df.groupBy(label).agg(F.array(*aggs).alias("_s")).select(label, F.inline("_s"))
+    if not approx:
+        med = exact_quantiles(_long_values(df, columns, [label]), [label, "column_name"], "v", [0.5])
+        wide = wide.join(med.select(label, "column_name", F.col("quantile").alias("median")),
+                         [label, "column_name"], "left")
+    rows = F.array(F.struct(F.lit("mean").alias("statistic"), F.col("mean").alias("value")),
+                   F.struct(F.lit("median").alias("statistic"), F.col("median").alias("value")))
+    return wide.select(label, "column_name", F.inline(rows))
 
 
 def repeat_accounts(df: DataFrame, label: str = LABEL) -> DataFrame:
