@@ -216,6 +216,22 @@ def top_accounts(df: DataFrame, account: str, k: int = 10, label: str = LABEL) -
     return top.select(rank.cast("int").alias("rank"), account, "fraud_count")
 
 
+def account_concentration(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` senders and the ``k`` destinations with the most rows, with their
+    share of all rows: how concentrated the traffic is on a few accounts."""
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    parts = []
+    for role, account in (("sender", "nameOrig"), ("destination", "nameDest")):
+        counts = (df.filter(F.col(account).isNotNull()).groupBy(account)
+                  .agg(F.count(F.lit(1)).alias("rows")))
+        top = counts.orderBy(F.col("rows").desc(), F.col(account).asc()).limit(k)
+        rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(account).asc()))
+        parts.append(top.select(F.lit(role).alias("role"), rank.cast("int").alias("rank"),
+                                F.col(account).alias("account"), "rows"))
+    both = parts[0].unionByName(parts[1])
+    return both.withColumn("share", F.col("rows") / total)
+
+
 def _money_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One row per (row, money column) with ``v = log10(value + 1)``; NULL v skipped."""
     values = F.array(*[F.struct(F.lit(c).alias("column_name"),

@@ -90,8 +90,12 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, data_dir: str):
     """The saved model for this table folder, training it first when absent."""
     path = model_folder(spark, data_dir)
-    if not training.model_exists(spark, path):
-        train_fraud_model(spark, data_dir).collect()
+    if training.model_exists(spark, path):
+        try:
+            return training.load_model(spark, path)
+        except Exception:
+            pass
+    train_fraud_model(spark, data_dir).collect()
     return training.load_model(spark, path)
 
 

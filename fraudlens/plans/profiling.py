@@ -98,6 +98,11 @@ def top_fraud_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return profile.top_accounts(loaded_history(spark, data_dir), "nameOrig", k)
 
 
+def account_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The senders and destinations carrying the largest shares of all transactions."""
+    return profile.account_concentration(loaded_history(spark, data_dir), k)
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of log-scaled money columns per label for cash-outs and transfers."""
     return profile.class_distribution(loaded_history(spark, data_dir))
@@ -157,6 +162,7 @@ def profile_tables(df: DataFrame) -> dict[str, DataFrame]:
         "repeat_accounts": profile.repeat_accounts(df),
         "top_fraud_destinations": profile.top_accounts(df, "nameDest"),
         "top_fraud_senders": profile.top_accounts(df, "nameOrig"),
+        "account_concentration": profile.account_concentration(df),
         "fraud_rate_profile": profile.fraud_rate_profile(df),
         "leakage_screen": profile.leakage_screen(flagged, LEAKAGE_CANDIDATES),
     }

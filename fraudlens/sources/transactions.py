@@ -73,3 +73,11 @@ def load_transactions(spark: SparkSession, path: str, require_label: bool = True
     if require_label and LABEL not in df.columns:
         raise ValueError(f"Target column '{LABEL}' missing")
     return nan_to_null(df)
+
+
+def with_row_ids(df: DataFrame, id_col: str = "txn_id") -> DataFrame:
+    """Give a table without ids a unique ``id_col`` and checkpoint it, so the ids stay
+    the same however often later steps read the rows."""
+    from fraudlens.session import materialize
+
+    return materialize(df.withColumn(id_col, F.monotonically_increasing_id()))

@@ -29,6 +29,7 @@ CASES = [
     ("log10_columns", ["txn_id"]),
     ("balance_drained_flag", ["txn_id"]),
     ("max_amount_flag", ["txn_id"]),
+    ("account_concentration", ["role", "rank"]),
 ]
 
 
