@@ -97,38 +97,47 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], approx: bool = False,
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-def _pair_corr(a: Column, b: Column) -> tuple[Column, Column]:
-    """Pearson correlation over rows where both are non-NULL; NULL when either is
-    constant there or fewer than two pairs exist."""
-    both = a.isNotNull() & b.isNotNull()
-    sa = F.stddev_samp(F.when(both, a))
-    sb = F.stddev_samp(F.when(both, b))
-    r = F.try_divide(F.covar_samp(a, b), sa * sb)
-    clipped = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    diag = F.when(F.var_samp(a) > 0, F.lit(1.0))
-    return clipped, diag
+def _pair_long(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per (input row, pair) with both values present."""
+    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    return df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def _pearson(long: DataFrame) -> DataFrame:
+    """Pearson correlation per (col_a, col_b) over its pairwise-complete rows; NULL
+    when either side is constant there or fewer than two pairs exist.
+
+    Rows are unpivoted into one record per pair, so the aggregation has three
+    stable moment functions whatever the number of pairs, and partial aggregation
+    leaves one row per pair and task before the shuffle.
+    """
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.covar_samp("x", "y").alias("_cov"), F.stddev_samp("x").alias("_sx"),
+        F.stddev_samp("y").alias("_sy"))
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    diag = F.col("col_a") == F.col("col_b")
+    value = F.when(diag, F.when(F.col("_sx") > 0, F.lit(1.0))).otherwise(
+        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return stats.select("col_a", "col_b", value.alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of columns, diagonal included.
 
-    All pairs come from one aggregation; each unordered pair is computed once and
-    emitted in both orders, so the matrix is exactly symmetric.
+    Each unordered pair is computed once and emitted in both orders, so the matrix
+    is exactly symmetric.
     """
-    cols = [F.col(c).cast("double") for c in columns]
-    entries = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            r, diag = _pair_corr(cols[i], cols[j])
-            value = diag if i == j else r
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    value.alias("corr")))
-            if i != j:
-                entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                        value.alias("corr")))
-    return df.agg(F.array(*entries).alias("_s")).select(F.inline("_s"))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    half = _pearson(_pair_long(df, pairs))
+    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    full = half.unionByName(mirrored)
+    # Pairs without a single complete row still get a (NULL) entry.
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns],
+                                           "col_a string, col_b string")
+    return grid.join(full, ["col_a", "col_b"], "left")
 
 
 def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -288,12 +297,9 @@ def leakage_screen(df: DataFrame, candidates: Sequence[str], min_abs_corr: float
                    label: str = LABEL) -> DataFrame:
     """Correlation of each candidate with the label over rows where the candidate
     is present; ``leaky`` when its magnitude reaches ``min_abs_corr``."""
-    y = F.col(label).cast("double")
-    entries = []
-    for c in candidates:
-        r, _ = _pair_corr(F.col(c).cast("double"), y)
-        entries.append(F.struct(F.lit(c).alias("feature"), r.alias("corr")))
-    out = df.agg(F.array(*entries).alias("_s")).select(F.inline("_s"))
+    corr = _pearson(_pair_long(df, [(c, label) for c in candidates]))
+    names = df.sparkSession.createDataFrame([(c,) for c in candidates], "feature string")
+    out = names.join(corr.select(F.col("col_a").alias("feature"), "corr"), "feature", "left")
     return out.withColumn("leaky", F.coalesce(F.abs("corr") >= F.lit(min_abs_corr), F.lit(False)))
 
 
