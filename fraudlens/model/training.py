@@ -104,8 +104,12 @@ class TrainingResult:
 
 
 def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> DataFrame:
-    """Checkpointed engineered rows with the stratified test flag."""
-    return materialize(stratified_split(materialize(features), test_size, seed=seed))
+    """Engineered rows, checkpointed once, with the stratified test flag.
+
+    The split itself is a broadcast join with the small bucket table, so each
+    consumer (training rows, test rows) re-reads the checkpointed rows cheaply.
+    """
+    return stratified_split(materialize(features), test_size, seed=seed)
 
 
 def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = None,

@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions.columns import hour_of_day
 from fraudlens.operators import profile
 from fraudlens.operators.sampling import stratified_subsample
 from fraudlens.plans.features import loaded_history
@@ -68,6 +69,19 @@ def counts_by_party_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.counts_by_party_type(loaded_history(spark, data_dir))
 
 
+def counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per hour of day and label; pairs that do not occur give no row."""
+    df = loaded_history(spark, data_dir).filter(F.col("step").isNotNull())
+    return profile.counts_by(df.withColumn("hour", hour_of_day("step").cast("long")),
+                             ["hour", "isFraud"])
+
+
+def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct non-NULL steps of the history, the time axis of the weighting
+    used by the as-written destination counts."""
+    return loaded_history(spark, data_dir).select("step").filter(F.col("step").isNotNull()).distinct()
+
+
 def hourly_fraud_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per hour of day and label, with each label's share of its hour."""
     return profile.hourly_class_share(loaded_history(spark, data_dir))

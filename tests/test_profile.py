@@ -30,6 +30,8 @@ CASES = [
     ("balance_drained_flag", ["txn_id"]),
     ("max_amount_flag", ["txn_id"]),
     ("account_concentration", ["role", "rank"]),
+    ("counts_by_hour", ["hour", "isFraud"]),
+    ("distinct_steps", ["step"]),
 ]
 
 
