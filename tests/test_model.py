@@ -102,6 +102,15 @@ def test_standard_scale_laws(spark, sf_tiny):
     assert all(abs(s - 1) < 1e-9 or s < 1e-12 for s in pdf.std(ddof=0))
 
 
+@pytest.mark.parametrize("name", ["class_weight", "standard_scale"])
+def test_matches_sql(spark, sf_small, name):
+    from conftest import assert_same_rows
+    from fraudlens.plans.sql import reference_sql
+    key = ["txn_id"] if name == "standard_scale" else None
+    assert_same_rows(getattr(modeling, name)(spark, sf_small), reference_sql(name), sf_small, key,
+                     rel=1e-7)
+
+
 def test_draws_are_distinct_grid_points():
     draws = draw_settings(10, 42)
     assert len({tuple(d.values()) for d in draws}) == 10
