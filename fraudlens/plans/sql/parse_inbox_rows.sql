@@ -1,6 +1,6 @@
 -- Typed rows of the latest accepted delivery of each path, bound by header name.
 WITH d AS (
-  SELECT file_path, arrived_at, regexp_full_match(file_path, 'incoming/[^/]+[.]csv') AS taken
+  SELECT file_path, arrived_at, regexp_full_match(file_path, 'incoming/[^/]*[.]csv') AS taken
   FROM inbox_lines GROUP BY file_path, arrived_at
 ), ne AS (
   SELECT l.file_path, l.arrived_at, l.line_no, regexp_replace(l.line, '\r$', '') AS t
