@@ -156,12 +156,31 @@ def train_random_forest(features: DataFrame, test_size: float = 0.3, seed: int =
     return report.drop("threshold")
 
 
-def save_model(result: TrainingResult, path: str) -> None:
-    """Save the pipeline and its metadata under ``path``."""
+def save_model(result: TrainingResult, path: str, overwrite: bool = False) -> None:
+    """Save the pipeline and its metadata under ``path``; an existing model there is
+    replaced only with ``overwrite``."""
     spark = SparkSession.getActiveSession()
-    result.model.write().overwrite().save(posixpath.join(path, "pipeline"))
+    writer = result.model.write()
+    (writer.overwrite() if overwrite else writer).save(posixpath.join(path, "pipeline"))
     meta = spark.createDataFrame([(json.dumps(asdict(result.meta)),)], "meta string")
-    meta.coalesce(1).write.mode("overwrite").text(posixpath.join(path, "meta"))
+    meta.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").text(
+        posixpath.join(path, "meta"))
+
+
+def register_model(spark: SparkSession, registry: str, path: str) -> None:
+    """Append a saved model's path to an append-only registry table."""
+    row = spark.createDataFrame([(path,)], "path string").withColumn(
+        "saved_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(registry)
+
+
+def latest_model_path(spark: SparkSession, registry: str) -> str | None:
+    """The most recently registered model path, or None without a registry."""
+    try:
+        row = spark.read.parquet(registry).orderBy(F.col("saved_at").desc()).first()
+    except Exception:
+        return None
+    return row.path if row is not None else None
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, ModelMeta]:
@@ -169,11 +188,3 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, ModelMeta
     model = PipelineModel.load(posixpath.join(path, "pipeline"))
     text = spark.read.text(posixpath.join(path, "meta")).first()[0]
     return model, ModelMeta(**json.loads(text))
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(posixpath.join(path, "meta")).first()
-        return True
-    except Exception:
-        return False

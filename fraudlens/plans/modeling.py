@@ -1,11 +1,15 @@
 """Model jobs: input encoding views, training, tuning and batch scoring.
 
-The trained model lives in a folder under the shared ``spark.checkpoint.dir``
-keyed by the table folder, so scoring jobs find the model that training saved.
+Each training run saves its model in a new folder under the shared
+``spark.checkpoint.dir`` and appends it to a registry keyed by the table folder;
+scoring jobs load the newest registered model (training one when there is none).
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +29,14 @@ SEED = 42
 
 
 def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding this table folder's models and their registry."""
     return job_folder(spark, "fraud_model", data_dir)
 
 
+def _registry(spark: SparkSession, data_dir: str) -> str:
+    return posixpath.join(model_folder(spark, data_dir), "registry")
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history_features(spark, data_dir))
 
@@ -83,20 +92,22 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted-tree classifier, save it, and report hold-out quality per class."""
     result = training.train_boosted_trees(history_features(spark, data_dir),
                                           raw_history=history(spark, data_dir), seed=SEED)
-    training.save_model(result, model_folder(spark, data_dir))
+    path = posixpath.join(model_folder(spark, data_dir), "runs", uuid.uuid4().hex)
+    training.save_model(result, path)
+    training.register_model(spark, _registry(spark, data_dir), path)
     return result.report
 
 
 def trained_model(spark: SparkSession, data_dir: str):
     """The saved model for this table folder, training it first when absent."""
-    path = model_folder(spark, data_dir)
-    if training.model_exists(spark, path):
+    path = training.latest_model_path(spark, _registry(spark, data_dir))
+    if path is not None:
         try:
             return training.load_model(spark, path)
         except Exception:
             pass
     train_fraud_model(spark, data_dir).collect()
-    return training.load_model(spark, path)
+    return training.load_model(spark, training.latest_model_path(spark, _registry(spark, data_dir)))
 
 
 def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +127,8 @@ def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                         "tx_type", "log_amount", "tx_count_6hr", "cum_amount_sent",
                         "zscore_amount", "time_since_last_tx", "predicted_isFraud",
                         "fraud_probability")
-    path = job_folder(spark, "scored_new_transactions", data_dir)
-    out.write.mode("overwrite").parquet(path)
+    path = job_folder(spark, "scored_new_transactions", data_dir, uuid.uuid4().hex)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

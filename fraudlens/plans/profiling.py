@@ -8,6 +8,7 @@ Parquet table under the shared job folder.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,19 +184,19 @@ def profile_tables(df: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_profile_report(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write every profile of ``df`` as Parquet under ``out_dir``; return an index
-    of (table_name, path, row_count)."""
+    """Write every profile of ``df`` as Parquet under ``out_dir``, which must not
+    hold them yet; return an index of (table_name, path, row_count)."""
     spark = df.sparkSession
     index = []
     for name, table in profile_tables(df).items():
         path = posixpath.join(out_dir, name)
-        table.write.mode("overwrite").parquet(path)
+        table.write.parquet(path)
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "table_name string, path string, row_count long")
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole profiling pass over the history, written as a set of result tables."""
-    out_dir = job_folder(spark, "profile_report", data_dir)
+    out_dir = job_folder(spark, "profile_report", data_dir, uuid.uuid4().hex)
     return write_profile_report(loaded_history(spark, data_dir), out_dir).orderBy(
         F.col("table_name"))

@@ -36,8 +36,7 @@ def subsample_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engineered history rows with the seeded stratified 30% test flag."""
-    return materialize(
-        stratified_split(materialize(history_features(spark, data_dir)), TEST_SIZE, seed=SEED))
+    return stratified_split(materialize(history_features(spark, data_dir)), TEST_SIZE, seed=SEED)
 
 
 def hold_out_split(spark: SparkSession, data_dir: str) -> DataFrame:
