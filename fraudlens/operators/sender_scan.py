@@ -46,7 +46,10 @@ def _finish(prior_n: Column, sd: Column, sdd: Column, pivot: Column) -> tuple[Co
     return mean, std
 
 
-def _window_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: str) -> DataFrame:
+def _window_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: str,
+                 per_group: DataFrame | None = None) -> DataFrame:
+    if per_group is not None:
+        df = df.join(per_group, keys, "left")
     w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col(tie).asc())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -62,7 +65,7 @@ def _window_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: st
 
 
 def _chunked_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: str,
-                  chunk_width: int) -> DataFrame:
+                  chunk_width: int, per_group: DataFrame | None = None) -> DataFrame:
     v = F.col(value)
     rows = df.withColumn("_chunk", F.floor(F.col(tie) / F.lit(chunk_width)).cast("long"))
     chunk_key = [*keys, order, "_chunk"]
@@ -92,12 +95,17 @@ def _chunked_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: s
                    F.lit(0.0)).alias("_b_sdd"),
         F.lag(order).over(wc).alias("_b_prev_order"),
     )
+    carried: list[str] = []
+    if per_group is not None:
+        # Joined to chunks, not rows: a hot group has few chunks.
+        carried = [c for c in per_group.columns if c not in keys]
+        chunks = chunks.join(per_group, keys, "left")
 
     # Null-safe on the order column: rows with a NULL order value form their own chunks.
     cond = [rows[k].eqNullSafe(chunks[k]) for k in chunk_key]
     joined = rows.join(chunks, cond, "inner").select(
         rows["*"], *[chunks[c] for c in ("_pivot", "_b_rows", "_b_n", "_b_sum", "_b_sd",
-                                          "_b_sdd", "_b_prev_order")])
+                                          "_b_sdd", "_b_prev_order", *carried)])
 
     wr = Window.partitionBy(*chunk_key).orderBy(F.col(tie).asc())
     in_before = wr.rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +138,8 @@ def _chunked_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: s
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str,
-                 strategy: str = "chunked", chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                 strategy: str = "chunked", chunk_width: int = DEFAULT_CHUNK_WIDTH,
+                 per_group: DataFrame | None = None) -> DataFrame:
     """Add running statistics of ``value`` over each group's rows.
 
     Rows of a group (``keys``) are ordered by ``order`` ascending with NULLs last,
@@ -142,10 +151,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value
     * ``_prior_n``     number of non-NULL values in earlier rows
     * ``_prior_mean``  their mean, NULL when there are none
     * ``_prior_std``   their sample standard deviation, NULL below two values
+
+    ``per_group`` (one row per group key) adds its other columns to every row of
+    the group; the chunked plan joins it to the chunk table rather than the rows.
     """
     keys = list(keys)
     if strategy == "window":
-        return _window_scan(df, keys, order, tie, value)
+        return _window_scan(df, keys, order, tie, value, per_group)
     if strategy == "chunked":
-        return _chunked_scan(df, keys, order, tie, value, chunk_width)
+        return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
     raise ValueError(f"unknown strategy {strategy!r}")
