@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fraudlens.model.encoding import ClassWeigher, FraudFeatureEncoder
 from fraudlens.operators import metrics
 from fraudlens.operators.features import exact_median_gap
-from fraudlens.operators.sampling import stratified_split
+from fraudlens.operators.sampling import stratified_split, stratified_subsample
 from fraudlens.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from fraudlens.session import ensure_checkpoint_dir, materialize
 
@@ -114,9 +114,15 @@ def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
 
 def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = None,
                         settings: BoostedTreeSettings | None = None, test_size: float = 0.3,
-                        validation_size: float = 0.2, seed: int = 42,
-                        label: str = LABEL) -> TrainingResult:
-    """Fit the encoding and boosted trees, tune the threshold, report on test rows."""
+                        validation_size: float = 0.2, seed: int = 42, label: str = LABEL,
+                        negative_fraction: float | None = None) -> TrainingResult:
+    """Fit the encoding and boosted trees, tune the threshold, report on test rows.
+
+    Each tree level is a pass over the fitting rows, so on very large tables pass
+    ``negative_fraction`` to fit on every fraud and an exact seeded fraction of the
+    other training rows; the class weight is fitted on the rows used. Validation and
+    test rows are never subsampled.
+    """
     settings = settings or BoostedTreeSettings()
     ensure_checkpoint_dir(features.sparkSession)
     split = split_rows(features, test_size, seed)
@@ -125,6 +131,8 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     parts = materialize(stratified_split(train, validation_size, seed=seed, salt="validation"))
     fit_rows = parts.filter(~F.col("is_test")).drop("is_test")
     valid_rows = parts.filter(F.col("is_test")).drop("is_test")
+    if negative_fraction is not None:
+        fit_rows = materialize(stratified_subsample(fit_rows, negative_fraction, label, seed=seed))
 
     pipeline = Pipeline(stages=[ClassWeigher(labelCol=label, balance="positive"),
                                 FraudFeatureEncoder(), boosted_trees(settings, label)])

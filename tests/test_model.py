@@ -80,6 +80,14 @@ def test_saved_model_scores_the_same(trained, spark, sf_tiny):
     assert pa.fraud_probability.between(0, 1).all()
 
 
+def test_negative_fraction_keeps_test_rows_whole(spark, sf_tiny):
+    feats = engineer_features(history(spark, sf_tiny))
+    result = training.train_boosted_trees(feats, settings=SMALL, negative_fraction=0.5)
+    rows = {r.label: r.support for r in result.report.collect()}
+    for label in (0, 1):
+        assert rows[label] == round(0.3 * feats.filter(F.col("isFraud") == label).count())
+
+
 def test_scoring_reports_missing_inputs(trained, spark, sf_tiny):
     feats = engineer_features(new_batch(spark, sf_tiny), require_label=False).drop("tx_type")
     with pytest.raises(ValueError, match="tx_type"):
