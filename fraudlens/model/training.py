@@ -38,7 +38,7 @@ DEFAULT_THRESHOLD = 0.5
 
 @dataclass
 class BoostedTreeSettings:
-    """Classifier settings; the defaults are those of the original model."""
+    """Classifier settings; by default 100 trees, learning rate 0.1, depth 10."""
     max_iter: int = 100
     step_size: float = 0.1
     max_depth: int = 10

@@ -24,7 +24,8 @@ def repeat_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_destinations_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Destination fraud counts of new transactions with the original step weighting."""
+    """Destination fraud counts of new transactions, each fraud weighted by the distinct
+    history steps at or after it."""
     out = fraud_count_as_written(new_batch(spark, data_dir), history(spark, data_dir))
     return out.select("txn_id", "nameDest", "is_repeat_perpetrator", "fraud_count_orig")
 

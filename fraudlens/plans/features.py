@@ -43,5 +43,5 @@ def hourly_sender_counts(spark: SparkSession, data_dir: str, hours: int = 6) ->
 
 
 def carryover_sender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sender statistics as originally computed, first rows inheriting the previous sender's."""
+    """Carry-over sender statistics: a sender's first row inherits the previous sender's."""
     return sender_stats_carryover(history(spark, data_dir))

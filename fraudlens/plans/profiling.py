@@ -79,7 +79,7 @@ def counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct non-NULL steps of the history, the time axis of the weighting
-    used by the as-written destination counts."""
+    used by the step-weighted destination counts."""
     return loaded_history(spark, data_dir).select("step").filter(F.col("step").isNotNull()).distinct()
 
 

@@ -1,4 +1,4 @@
--- Sender statistics as originally computed: each row takes the expanding statistics
+-- Carry-over sender statistics: each row takes the expanding statistics
 -- of the row before it in (sender, step, txn_id) order.
 WITH base AS (
   SELECT txn_id, nameOrig, step,
