@@ -9,6 +9,7 @@ from fraudlens.operators.destinations import (
     dest_fraud_history_asof,
     flag_repeat_destinations,
     fraud_count_as_written,
+    transfer_then_cashout,
 )
 from fraudlens.plans.features import loaded_history
 from fraudlens.plans.tables import history, new_batch
@@ -42,3 +43,10 @@ def prior_destination_frauds_in_history(spark: SparkSession, data_dir: str) -> D
     out = dest_fraud_history_asof(rows, history(spark, data_dir))
     return out.select("txn_id", "step", "nameDest", "isFraud", "is_repeat_perpetrator",
                       "prior_fraud_count")
+
+
+def transfers_then_cashouts(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Each history transfer with the receiving account's cash-outs in the next hours."""
+    out = transfer_then_cashout(loaded_history(spark, data_dir), hours)
+    return out.select("txn_id", "step", "nameDest", "amount", "isFraud", "next_cashout_step",
+                      "cashouts_within")
