@@ -46,7 +46,7 @@ def prior_destination_frauds_in_history(spark: SparkSession, data_dir: str) -> D
 
 
 def transfers_then_cashouts(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
-    """Each history transfer with the receiving account's cash-outs in the next hours."""
+    """Each history transfer with the same sender's cash-outs in the next hours."""
     out = transfer_then_cashout(loaded_history(spark, data_dir), hours)
-    return out.select("txn_id", "step", "nameDest", "amount", "isFraud", "next_cashout_step",
-                      "cashouts_within")
+    return out.select("txn_id", "step", "nameOrig", "amount", "isFraud", "next_cashout_step",
+                      "cashouts_within", "same_amount_cashouts")

@@ -1,14 +1,16 @@
--- Each history transfer with the receiving account's cash-outs in the same or next six steps.
+-- Each history transfer with the same sender's cash-outs in the same or next six steps.
 WITH loaded AS (
   SELECT txn_id, step, type, CASE WHEN CAST(amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE amount END AS amount,
-         nameOrig, nameDest, isFraud
-  FROM txns
+         nameOrig, isFraud
+  FROM txns WHERE nameOrig IS NOT NULL AND step IS NOT NULL
 ), t AS (
-  SELECT * FROM loaded WHERE type = 'TRANSFER' AND nameDest IS NOT NULL AND step IS NOT NULL
+  SELECT * FROM loaded WHERE type = 'TRANSFER'
 ), c AS (
-  SELECT nameOrig AS acct, step FROM loaded WHERE type = 'CASH_OUT' AND nameOrig IS NOT NULL AND step IS NOT NULL
+  SELECT nameOrig, step, amount FROM loaded WHERE type = 'CASH_OUT'
 )
-SELECT t.txn_id, t.step, t.nameDest, t.amount, t.isFraud,
-       (SELECT min(c.step) FROM c WHERE c.acct = t.nameDest AND c.step BETWEEN t.step AND t.step + 6) AS next_cashout_step,
-       (SELECT count(*) FROM c WHERE c.acct = t.nameDest AND c.step BETWEEN t.step AND t.step + 6) AS cashouts_within
+SELECT t.txn_id, t.step, t.nameOrig, t.amount, t.isFraud,
+       (SELECT min(c.step) FROM c WHERE c.nameOrig = t.nameOrig AND c.step BETWEEN t.step AND t.step + 6) AS next_cashout_step,
+       (SELECT count(*) FROM c WHERE c.nameOrig = t.nameOrig AND c.step BETWEEN t.step AND t.step + 6) AS cashouts_within,
+       (SELECT count(*) FROM c WHERE c.nameOrig = t.nameOrig AND c.amount = t.amount
+          AND c.step BETWEEN t.step AND t.step + 6) AS same_amount_cashouts
 FROM t
