@@ -116,7 +116,7 @@ def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.filter(~F.col("is_test")).drop("is_test")
     subset = materialize(stratified_fraction(train, 0.1, seed=SEED, salt="tuning"))
     folded = materialize(kfold_assign(subset, 3, seed=SEED))
-    return random_search(folded, n_folds=3, n_draws=10, seed=SEED)
+    return random_search(folded, n_folds=3, n_draws=10, seed=SEED, parallelism=8)
 
 
 def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
