@@ -22,8 +22,12 @@ Spread is carried as sums of deviations from a per-group pivot (the mean of the
 group's first chunk), so equal values give a spread of exactly zero and nearby
 values do not cancel catastrophically.
 
-``strategy="window"`` is the direct single-window plan; it is exact and cheaper
-when no key is hot, and serves as the reference in tests.
+``strategy="window"`` is the direct single-window plan: one shuffle of the rows,
+exact, but a hot key is one task. ``strategy="auto"`` (the default) splits the hot
+groups out: a partial aggregate counts rows per group, groups above ``hot_rows``
+(at most ``max_hot_keys`` of them, checked on the driver) take the chunked plan and
+all other groups the direct window, which is balanced because none of them exceeds
+``hot_rows``. With more hot groups than that, everything takes the chunked plan.
 """
 
 from __future__ import annotations
@@ -35,6 +39,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
+# A group with more rows than this is hot and takes the chunked plan.
+DEFAULT_HOT_ROWS = 1_000_000
+
+# Most hot groups split out by key; their keys are broadcast to tag the rows.
+MAX_HOT_KEYS = 10_000
+
 # Names of the columns the scan adds.
 SCAN_COLUMNS = ["_rn", "_prev_order", "_cum_sum", "_prior_n", "_prior_mean", "_prior_std"]
 
@@ -137,9 +147,22 @@ def _chunked_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: s
                     "_b_prev_order", "_rn_in", "_sd", "_sdd", "_in_sum")
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int,
+             max_keys: int | None = None) -> DataFrame | None:
+    """The groups with more than ``hot_rows`` rows as a small DataFrame, or None when
+    there are more than ``max_keys`` (default ``MAX_HOT_KEYS``) of them."""
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.filter(F.col("_n") > hot_rows).select(*keys).limit(max_keys + 1).collect()
+    if len(found) > max_keys:
+        return None
+    return df.sparkSession.createDataFrame(found, df.select(*keys).schema)
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str,
-                 strategy: str = "chunked", chunk_width: int = DEFAULT_CHUNK_WIDTH,
-                 per_group: DataFrame | None = None) -> DataFrame:
+                 strategy: str = "auto", chunk_width: int = DEFAULT_CHUNK_WIDTH,
+                 per_group: DataFrame | None = None,
+                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add running statistics of ``value`` over each group's rows.
 
     Rows of a group (``keys``) are ordered by ``order`` ascending with NULLs last,
@@ -160,4 +183,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value
         return _window_scan(df, keys, order, tie, value, per_group)
     if strategy == "chunked":
         return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
-    raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy != "auto":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    hot = hot_keys(df, keys, hot_rows)
+    if hot is None:
+        return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
+    if hot.isEmpty():
+        return _window_scan(df, keys, order, tie, value, per_group)
+    # At most MAX_HOT_KEYS rows, checked above.
+    tagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
+    normal = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    heavy = tagged.filter(F.col("_hot")).drop("_hot")
+    return _window_scan(normal, keys, order, tie, value, per_group).unionByName(
+        _chunked_scan(heavy, keys, order, tie, value, chunk_width, per_group))

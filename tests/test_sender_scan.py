@@ -27,11 +27,15 @@ def _same(a, b, tol=1e-9):
     return abs(a - b) <= tol * max(1.0, abs(b))
 
 
-@pytest.mark.parametrize("seed, width", [(1, 1), (2, 3), (3, 64), (4, 1 << 16)])
-def test_chunked_equals_window(spark, seed, width):
+@pytest.mark.parametrize("seed, width, strategy", [
+    (1, 1, "chunked"), (2, 3, "chunked"), (3, 64, "chunked"), (4, 1 << 16, "chunked"),
+    (5, 2, "auto"), (6, 5, "auto")])
+def test_chunked_equals_window(spark, seed, width, strategy):
     df = spark.createDataFrame(_rows(seed), "id long, sender string, step long, v double")
     cols = ["id", *SCAN_COLUMNS]
-    a = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", chunk_width=width)
+    # With "auto", senders above 20 rows (the hot one among them) take the chunked plan.
+    a = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", strategy=strategy,
+                                       chunk_width=width, hot_rows=20)
          .select(*cols).collect()}
     b = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", strategy="window")
          .select(*cols).collect()}
@@ -44,5 +48,15 @@ def test_chunked_equals_window(spark, seed, width):
 def test_equal_values_have_zero_spread(spark):
     rows = [(i, "C1", i // 3, 7.25) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, sender string, step long, v double")
-    out = ordered_scan(df, ["sender"], "step", "id", "v", chunk_width=4).collect()
+    out = ordered_scan(df, ["sender"], "step", "id", "v", strategy="chunked", chunk_width=4).collect()
     assert all(r._prior_std in (None, 0.0) for r in out)
+
+
+def test_too_many_hot_groups_fall_back_to_chunks(spark, monkeypatch):
+    df = spark.createDataFrame(_rows(9), "id long, sender string, step long, v double")
+    monkeypatch.setattr("fraudlens.operators.sender_scan.MAX_HOT_KEYS", 1)
+    from fraudlens.operators import sender_scan
+    assert sender_scan.hot_keys(df, ["sender"], 5, max_keys=1) is None
+    a = ordered_scan(df, ["sender"], "step", "id", "v", hot_rows=5).select("id", "_rn").collect()
+    b = ordered_scan(df, ["sender"], "step", "id", "v", strategy="window").select("id", "_rn").collect()
+    assert sorted(a) == sorted(b)
