@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.destinations import (
+    cashout_after_transfer,
     dest_fraud_history_asof,
     flag_repeat_destinations,
     fraud_count_as_written,
@@ -50,3 +51,10 @@ def transfers_then_cashouts(spark: SparkSession, data_dir: str, hours: int = 6)
     out = transfer_then_cashout(loaded_history(spark, data_dir), hours)
     return out.select("txn_id", "step", "nameOrig", "amount", "isFraud", "next_cashout_step",
                       "cashouts_within", "same_amount_cashouts")
+
+
+def cashouts_after_transfers(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Each history cash-out with the same sender's transfers in the previous hours."""
+    out = cashout_after_transfer(loaded_history(spark, data_dir), hours)
+    return out.select("txn_id", "step", "nameOrig", "amount", "isFraud", "last_transfer_step",
+                      "transfers_within", "same_amount_transfers")
