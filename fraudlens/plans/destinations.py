@@ -10,6 +10,7 @@ from fraudlens.operators.destinations import (
     dest_fraud_history_asof,
     flag_repeat_destinations,
     fraud_count_as_written,
+    sender_dest_pair_history,
     transfer_then_cashout,
 )
 from fraudlens.plans.features import loaded_history
@@ -58,3 +59,12 @@ def cashouts_after_transfers(spark: SparkSession, data_dir: str, hours: int = 6)
     out = cashout_after_transfer(loaded_history(spark, data_dir), hours)
     return out.select("txn_id", "step", "nameOrig", "amount", "isFraud", "last_transfer_step",
                       "transfers_within", "same_amount_transfers")
+
+
+def pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every history transaction, earlier transactions and frauds between the same
+    sender and destination, a leak-free input for repeated drains."""
+    rows = loaded_history(spark, data_dir)
+    out = sender_dest_pair_history(rows, history(spark, data_dir))
+    return out.select("txn_id", "step", "nameOrig", "nameDest", "isFraud", "prior_pair_txns",
+                      "prior_pair_frauds")
