@@ -149,3 +149,24 @@ def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score"
     part = F.col("_neg") * (above + F.lit(0.5) * F.col("_pos"))
     return cum.agg(F.try_divide(F.sum(part), F.sum("_pos") * F.sum("_neg")).cast("double")
                    .alias("roc_auc"))
+
+
+def alert_summary(scored: DataFrame, prediction: str = "predicted_isFraud",
+                  probability: str = "fraud_probability",
+                  keys: tuple[str, ...] = ("step", "type")) -> DataFrame:
+    """Alerts per (step, type) of scored rows, to follow the model's flag rate over time.
+
+    Columns: the keys, ``n_scored`` (rows with a prediction), ``n_alerts`` (predicted 1),
+    ``alert_rate`` (alerts over scored rows, NULL when none were scored) and the mean and
+    maximum probability. NULL keys form their own group. One grouped aggregation, so each
+    task pre-aggregates its rows before the shuffle and only one row per key and task moves.
+    """
+    pred = F.col(prediction)
+    n_scored = F.count(pred).alias("n_scored")
+    n_alerts = F.count_if(pred == 1).cast("long").alias("n_alerts")
+    out = scored.groupBy(*keys).agg(n_scored, n_alerts,
+                                    F.avg(probability).alias("mean_probability"),
+                                    F.max(probability).alias("max_probability"))
+    rate = F.when(F.col("n_scored") > 0, F.col("n_alerts") / F.col("n_scored"))
+    return out.select(*keys, "n_scored", "n_alerts", rate.alias("alert_rate"),
+                      "mean_probability", "max_probability")

@@ -19,6 +19,7 @@ from fraudlens.model import training
 from fraudlens.model.encoding import fit_levels, fit_scaling, onehot_slots, scaled_expr
 from fraudlens.model.scoring import score_transactions
 from fraudlens.model.tuning import random_search
+from fraudlens.operators.metrics import alert_summary
 from fraudlens.operators.sampling import kfold_assign, stratified_fraction
 from fraudlens.plans.features import history_features
 from fraudlens.plans.tables import history, new_batch
@@ -132,6 +133,11 @@ def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scored_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, alert rate and probabilities per hour step and type of the scored batch."""
+    return alert_summary(score_new_transactions(spark, data_dir))
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest with balanced class weights; per-class test quality."""
     return training.train_random_forest(history_features(spark, data_dir), seed=SEED)

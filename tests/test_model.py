@@ -16,6 +16,7 @@ from fraudlens.model.encoding import FraudFeatureEncoder, fit_levels, fit_scalin
 from fraudlens.model.scoring import score_features, score_transactions
 from fraudlens.model.tuning import GRID, draw_settings, random_search
 from fraudlens.operators.features import engineer_features
+from fraudlens.operators.metrics import alert_summary
 from fraudlens.operators.sampling import kfold_assign
 from fraudlens.plans import modeling
 from fraudlens.plans.tables import history, new_batch
@@ -94,6 +95,41 @@ def test_scoring_reports_missing_inputs(trained, spark, sf_tiny):
         score_features(feats, trained.model, trained.meta)
 
 
+def test_alert_summary_brute_force(spark):
+    import pandas as pd
+    rows = [  # includes a NULL step, a NULL type, a NULL prediction and a repeated row
+        (1, "TRANSFER", 1, 0.9), (1, "TRANSFER", 0, 0.2), (1, "TRANSFER", 1, 0.9),
+        (1, "CASH_OUT", 0, 0.1), (2, "CASH_OUT", None, None), (2, "CASH_OUT", 1, 0.7),
+        (None, "PAYMENT", 0, 0.05), (3, None, 1, 0.99), (4, "DEBIT", None, None),
+    ]
+    df = spark.createDataFrame(rows, "step int, type string, predicted_isFraud int, "
+                                     "fraud_probability double").repartition(3)
+    got = alert_summary(df).toPandas()
+    pdf = pd.DataFrame(rows, columns=["step", "type", "pred", "prob"])
+    assert len(got) == len(pdf.groupby(["step", "type"], dropna=False))
+    for (step, typ), g in pdf.groupby(["step", "type"], dropna=False):
+        match = got[(got.step.isna() if pd.isna(step) else got.step == step)
+                    & (got.type.isna() if pd.isna(typ) else got.type == typ)]
+        assert len(match) == 1
+        r = match.iloc[0]
+        scored = g.pred.notna().sum()
+        assert r.n_scored == scored and r.n_alerts == (g.pred == 1).sum()
+        if scored:
+            assert r.alert_rate == pytest.approx((g.pred == 1).sum() / scored)
+            assert r.mean_probability == pytest.approx(g.prob.mean())
+            assert r.max_probability == pytest.approx(g.prob.max())
+        else:
+            assert pd.isna(r.alert_rate) and pd.isna(r.mean_probability)
+
+
+def test_alert_summary_adds_up_to_scored_batch(trained, spark, sf_tiny):
+    scored = score_transactions(new_batch(spark, sf_tiny), trained.model, trained.meta)
+    summary = alert_summary(scored).agg(F.sum("n_scored").alias("n"),
+                                        F.sum("n_alerts").alias("a")).first()
+    assert summary.n == scored.count()
+    assert summary.a == scored.filter(F.col("predicted_isFraud") == 1).count()
+
+
 def test_pca_laws(spark, sf_tiny):
     pcs = np.array([r.pc for r in modeling.pca_features(spark, sf_tiny).collect()])
     scaled = np.array([[r[c] for c in r.__fields__[1:]]
