@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 
-# Most levels a categorical input may have; the levels are collected to the driver.
-MAX_LEVELS = 10_000
-
 
 def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,12 +44,13 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in columns}
 
 
-def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL values of a column in ascending binary order."""
+def fit_levels(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-NULL values of a column in ascending binary order.
+
+    They are as many as the slots that the column takes in one row of model input.
+    """
     rows = (df.select(F.col(column).cast("string").alias("v")).filter(F.col("v").isNotNull())
-            .distinct().orderBy("v").limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
+            .distinct().orderBy("v").collect())
     return [r.v for r in rows]
 
 

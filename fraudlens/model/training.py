@@ -20,6 +20,7 @@ import json
 import posixpath
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -120,8 +121,8 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
 
     Each tree level is a pass over the fitting rows, so on very large tables pass
     ``negative_fraction`` to fit on every fraud and an exact seeded fraction of the
-    other training rows; the class weight is fitted on the rows used. Validation and
-    test rows are never subsampled.
+    other training rows, each weighing for those left out. Scaling and class weight are
+    fitted on all training rows. Validation and test rows are never subsampled.
     """
     settings = settings or BoostedTreeSettings()
     ensure_checkpoint_dir(features.sparkSession)
@@ -134,10 +135,12 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     if negative_fraction is not None:
         fit_rows = materialize(stratified_subsample(fit_rows, negative_fraction, label, seed=seed))
 
-    pipeline = Pipeline(stages=[ClassWeigher(labelCol=label, balance="positive"),
-                                FraudFeatureEncoder(), boosted_trees(settings, label)])
-    fitted = pipeline.fit(fit_rows)
-    model = PipelineModel(fitted.stages[1:])
+    encoding = Pipeline(stages=[ClassWeigher(labelCol=label, balance="positive"), FraudFeatureEncoder()]).fit(train)
+    encoded = encoding.transform(fit_rows)
+    if negative_fraction is not None:
+        encoded = encoded.withColumn("weight", F.when(F.col(label) == 0, F.col("weight") / negative_fraction)
+                                     .otherwise(F.col("weight")))
+    model = PipelineModel([encoding.stages[1], boosted_trees(settings, label).fit(encoded)])
     threshold = tune_threshold(fraud_probability(model.transform(valid_rows)), label)
     gap_fill = sender_gap_median(raw_history) if raw_history is not None else 0.0
     meta = ModelMeta(threshold=threshold, gap_fill=gap_fill)
@@ -186,7 +189,9 @@ def latest_model_path(spark: SparkSession, registry: str) -> str | None:
     """The most recently registered model path, or None without a registry."""
     try:
         row = spark.read.parquet(registry).orderBy(F.col("saved_at").desc()).first()
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row.path if row is not None else None
 

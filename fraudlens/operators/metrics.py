@@ -116,15 +116,22 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _area(counts: DataFrame) -> DataFrame:
+    """ROC area from the positives and negatives at each score and the positives above it.
+
+    Numbers of pairs exceed whole-number types on large tables, so they are products of doubles.
+    """
+    pos, neg = F.col("_pos").cast("double"), F.col("_neg").cast("double")
+    return counts.agg(F.try_divide(F.sum(neg * (F.col("_above") + 0.5 * pos)), F.sum(pos) * F.sum(neg)).alias("roc_auc"))
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact ROC area: the share of (positive, negative) pairs where the positive
     scores higher, ties counting one half. NULL without both classes."""
     counts = _score_counts(scored, label, score)
     cum = global_running_sum(counts, "threshold", ["_pos"], descending=True)
     above = F.col("_cum__pos") - F.col("_pos")
-    part = F.col("_neg") * (above + F.lit(0.5) * F.col("_pos"))
-    return cum.agg(F.try_divide(F.sum(part), F.sum("_pos") * F.sum("_neg")).cast("double")
-                   .alias("roc_auc"))
+    return _area(cum.select("_pos", "_neg", above.alias("_above")))
 
 
 def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score",
@@ -139,16 +146,14 @@ def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score"
         F.col(label).alias("_label"), F.col(score).cast("double").alias("_score"))
     probs = [i / bins for i in range(1, bins)]
     cuts = rows.approxQuantile("_score", probs, relative_error) if probs else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin").transform(rows)
     counts = binned.groupBy(F.col("_bin").alias("threshold")).agg(
         F.count_if(F.col("_label") == 1).alias("_pos"),
         F.count_if(F.col("_label") == 0).alias("_neg"))
     cum = global_running_sum(counts, "threshold", ["_pos"], descending=True, buckets=1)
     above = F.col("_cum__pos") - F.col("_pos")
-    part = F.col("_neg") * (above + F.lit(0.5) * F.col("_pos"))
-    return cum.agg(F.try_divide(F.sum(part), F.sum("_pos") * F.sum("_neg")).cast("double")
-                   .alias("roc_auc"))
+    return _area(cum.select("_pos", "_neg", above.alias("_above")))
 
 
 def alert_summary(scored: DataFrame, prediction: str = "predicted_isFraud",

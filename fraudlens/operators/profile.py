@@ -119,7 +119,7 @@ def _pearson(long: DataFrame) -> DataFrame:
     r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
     diag = F.col("col_a") == F.col("col_b")
     value = F.when(diag, F.when(F.col("_sx") > 0, F.lit(1.0))).otherwise(
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+        F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))))
     return stats.select("col_a", "col_b", value.alias("corr"))
 
 

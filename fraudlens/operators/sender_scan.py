@@ -18,16 +18,9 @@ than ``chunk_width`` rows however hot its key is. The plan then
 3. joins the offsets back to the rows by chunk and finishes each row with a window
    inside its chunk, so every task is bounded by the chunk width.
 
-Spread is carried as sums of deviations from a per-group pivot (the mean of the
-group's first chunk), so equal values give a spread of exactly zero and nearby
-values do not cancel catastrophically.
-
-``strategy="window"`` is the direct single-window plan: one shuffle of the rows,
-exact, but a hot key is one task. ``strategy="auto"`` (the default) splits the hot
-groups out: a partial aggregate counts rows per group, groups above ``hot_rows``
-(at most ``max_hot_keys`` of them, checked on the driver) take the chunked plan and
-all other groups the direct window, which is balanced because none of them exceeds
-``hot_rows``. With more hot groups than that, everything takes the chunked plan.
+Spread merges the count, mean and squared deviations of earlier chunks with those of the
+earlier rows in the same chunk. A running minimum and maximum tell when all earlier values are
+equal; the spread is then exactly zero, whatever rounding does to the sums.
 """
 
 from __future__ import annotations
@@ -39,160 +32,88 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
-# A group with more rows than this is hot and takes the chunked plan.
-DEFAULT_HOT_ROWS = 1_000_000
-
-# Most hot groups split out by key; their keys are broadcast to tag the rows.
-MAX_HOT_KEYS = 10_000
-
 # Names of the columns the scan adds.
 SCAN_COLUMNS = ["_rn", "_prev_order", "_cum_sum", "_prior_n", "_prior_mean", "_prior_std"]
 
 
-def _finish(prior_n: Column, sd: Column, sdd: Column, pivot: Column) -> tuple[Column, Column]:
-    mean = F.when(prior_n > 0, pivot + sd / prior_n)
-    m2 = F.greatest(sdd - sd * sd / prior_n, F.lit(0.0))
-    std = F.when(prior_n > 1, F.sqrt(m2 / (prior_n - 1)))
-    return mean, std
+def _or_zero(c: Column | str) -> Column:
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0.0))
 
 
-def _window_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: str,
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str,
+                 chunk_width: int = DEFAULT_CHUNK_WIDTH,
                  per_group: DataFrame | None = None) -> DataFrame:
-    if per_group is not None:
-        df = df.join(per_group, keys, "left")
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col(tie).asc())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    v = F.col(value)
-    return df.withColumns({
-        "_rn": F.row_number().over(w).cast("long"),
-        "_prev_order": F.lag(order).over(w),
-        "_cum_sum": F.sum(v).over(upto),
-        "_prior_n": F.count(v).over(before),
-        "_prior_mean": F.avg(v).over(before),
-        "_prior_std": F.stddev_samp(v).over(before),
-    })
+    """Add running statistics of ``value`` over each group's rows.
 
+    Rows of a group (``keys``) are ordered by ``order`` ascending with NULLs last,
+    then by ``tie``, which must be unique within a group and non-NULL. Added columns:
 
-def _chunked_scan(df: DataFrame, keys: list[str], order: str, tie: str, value: str,
-                  chunk_width: int, per_group: DataFrame | None = None) -> DataFrame:
+    * ``_rn``          1-based row number
+    * ``_prev_order``  ``order`` of the previous row, NULL for the first
+    * ``_cum_sum``     sum of non-NULL values up to and including the row
+    * ``_prior_n``     number of non-NULL values in earlier rows
+    * ``_prior_mean``  their mean, NULL when there are none
+    * ``_prior_std``   their sample standard deviation, NULL below two values
+
+    ``per_group`` (one row per group key) adds its other columns to every row of
+    the group; it is joined to the chunk table rather than the rows.
+    """
+    keys = list(keys)
     v = F.col(value)
     rows = df.withColumn("_chunk", F.floor(F.col(tie) / F.lit(chunk_width)).cast("long"))
     chunk_key = [*keys, order, "_chunk"]
 
     chunks = rows.groupBy(*chunk_key).agg(
-        F.count(F.lit(1)).alias("_c_rows"),
-        F.count(v).alias("_c_n"),
-        F.sum(v).alias("_c_sum"),
-        F.avg(v).alias("_c_mean"),
-        (F.var_pop(v) * F.count(v)).alias("_c_m2"),
-    )
+        F.count(F.lit(1)).alias("_c_rows"), F.count(v).alias("_c_n"), F.sum(v).alias("_c_sum"),
+        F.avg(v).alias("_c_mean"), (F.var_pop(v) * F.count(v)).alias("_c_m2"),
+        F.min(v).alias("_c_min"), F.max(v).alias("_c_max"))
     wc = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col("_chunk").asc())
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
-    whole = wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The pivot is the first chunk's mean in sort order, so reruns give identical bits.
-    pivot = F.first("_c_mean", ignorenulls=True).over(whole)
-    chunks = chunks.withColumn("_pivot", F.coalesce(pivot, F.lit(0.0)))
-    dev = F.col("_c_mean") - F.col("_pivot")
+    # Deviations are taken from the group's first mean, which keeps the summands small.
+    dev = F.col("_c_mean") - F.first("_c_mean", ignorenulls=True).over(before)
+    chunks = chunks.withColumn("_dev", _or_zero(dev))
+    n, sd = F.sum("_c_n").over(before), F.sum(F.col("_c_n") * F.col("_dev")).over(before)
+    sdd = F.sum(_or_zero("_c_m2") + F.col("_c_n") * F.col("_dev") * F.col("_dev")).over(before)
     chunks = chunks.select(
-        *chunk_key,
-        "_pivot",
-        F.coalesce(F.sum("_c_rows").over(before), F.lit(0)).alias("_b_rows"),
-        F.coalesce(F.sum("_c_n").over(before), F.lit(0)).alias("_b_n"),
+        *chunk_key, F.sum("_c_rows").over(before).alias("_b_rows"), n.alias("_b_n"),
         F.sum("_c_sum").over(before).alias("_b_sum"),
-        F.coalesce(F.sum(F.col("_c_n") * dev).over(before), F.lit(0.0)).alias("_b_sd"),
-        F.coalesce(F.sum(F.col("_c_m2") + F.col("_c_n") * dev * dev).over(before),
-                   F.lit(0.0)).alias("_b_sdd"),
-        F.lag(order).over(wc).alias("_b_prev_order"),
-    )
+        F.try_divide(F.sum(F.col("_c_n") * F.col("_c_mean")).over(before), n).alias("_b_mean"),
+        F.greatest(sdd - F.try_divide(sd * sd, n), F.lit(0.0)).alias("_b_m2"),
+        F.min("_c_min").over(before).alias("_b_min"), F.max("_c_max").over(before).alias("_b_max"),
+        F.lag(order).over(wc).alias("_b_prev_order"))
     carried: list[str] = []
-    if per_group is not None:
-        # Joined to chunks, not rows: a hot group has few chunks.
+    if per_group is None:
+        # Rows without an earlier chunk need no offsets, which spares most one-time senders the join.
+        chunks = chunks.filter(F.col("_b_rows").isNotNull())
+    else:
         carried = [c for c in per_group.columns if c not in keys]
         chunks = chunks.join(per_group, keys, "left")
 
     # Null-safe on the order column: rows with a NULL order value form their own chunks.
     cond = [rows[k].eqNullSafe(chunks[k]) for k in chunk_key]
-    joined = rows.join(chunks, cond, "inner").select(
-        rows["*"], *[chunks[c] for c in ("_pivot", "_b_rows", "_b_n", "_b_sum", "_b_sd",
-                                          "_b_sdd", "_b_prev_order", *carried)])
+    offsets = ["_b_rows", "_b_n", "_b_sum", "_b_mean", "_b_m2", "_b_min", "_b_max", "_b_prev_order"]
+    joined = rows.join(chunks, cond, "left").select(rows["*"], *[chunks[c] for c in (*offsets, *carried)])
 
     wr = Window.partitionBy(*chunk_key).orderBy(F.col(tie).asc())
-    in_before = wr.rowsBetween(Window.unboundedPreceding, -1)
-    in_upto = wr.rowsBetween(Window.unboundedPreceding, 0)
-    d = v - F.col("_pivot")
-    rn_in = F.row_number().over(wr)
-    prior_n = F.col("_b_n") + F.count(v).over(in_before)
-    sd = F.col("_b_sd") + F.coalesce(F.sum(d).over(in_before), F.lit(0.0))
-    sdd = F.col("_b_sdd") + F.coalesce(F.sum(d * d).over(in_before), F.lit(0.0))
-    in_sum = F.sum(v).over(in_upto)
+    earlier = wr.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.withColumns({
-        "_rn_in": rn_in,
-        "_prior_n": prior_n,
-        "_sd": sd,
-        "_sdd": sdd,
-        "_in_sum": in_sum,
+        "_rn_in": F.row_number().over(wr), "_i_n": F.count(v).over(earlier), "_i_mean": F.avg(v).over(earlier),
+        "_i_m2": F.var_pop(v).over(earlier) * F.count(v).over(earlier),
+        "_i_min": F.min(v).over(earlier), "_i_max": F.max(v).over(earlier),
+        "_i_sum": F.sum(v).over(wr.rowsBetween(Window.unboundedPreceding, 0)),
     })
-    mean, std = _finish(F.col("_prior_n"), F.col("_sd"), F.col("_sdd"), F.col("_pivot"))
-    cum = F.when(F.col("_b_sum").isNull() & F.col("_in_sum").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("_b_sum"), F.lit(0.0)) + F.coalesce(F.col("_in_sum"), F.lit(0.0)))
+    a, b = F.coalesce(F.col("_b_n"), F.lit(0)), F.col("_i_n")
+    low, high = F.least("_b_min", "_i_min"), F.greatest("_b_max", "_i_max")
+    gap = _or_zero(F.col("_b_mean") - F.col("_i_mean"))
+    m2 = _or_zero("_b_m2") + _or_zero("_i_m2") + F.try_divide(gap * gap * a * b, a + b)
+    mean = F.try_divide(a * _or_zero("_b_mean") + b * _or_zero("_i_mean"), a + b)
     out = out.withColumns({
-        "_rn": (F.col("_b_rows") + F.col("_rn_in")).cast("long"),
+        "_rn": (F.coalesce(F.col("_b_rows"), F.lit(0)) + F.col("_rn_in")).cast("long"),
         "_prev_order": F.when(F.col("_rn_in") > 1, F.col(order)).otherwise(F.col("_b_prev_order")),
-        "_cum_sum": cum.cast("double"),
-        "_prior_mean": mean,
-        "_prior_std": std,
+        "_cum_sum": F.when(F.col("_b_sum").isNotNull() | F.col("_i_sum").isNotNull(),
+                           _or_zero("_b_sum") + _or_zero("_i_sum")),
+        "_prior_n": a + b,
+        "_prior_mean": F.when(low == high, low).otherwise(mean),
+        "_prior_std": F.when(a + b > 1, F.when(low == high, F.lit(0.0)).otherwise(F.sqrt(m2 / (a + b - 1)))),
     })
-    return out.drop("_chunk", "_pivot", "_b_rows", "_b_n", "_b_sum", "_b_sd", "_b_sdd",
-                    "_b_prev_order", "_rn_in", "_sd", "_sdd", "_in_sum")
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int,
-             max_keys: int | None = None) -> DataFrame | None:
-    """The groups with more than ``hot_rows`` rows as a small DataFrame, or None when
-    there are more than ``max_keys`` (default ``MAX_HOT_KEYS``) of them."""
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.filter(F.col("_n") > hot_rows).select(*keys).limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        return None
-    return df.sparkSession.createDataFrame(found, df.select(*keys).schema)
-
-
-def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str,
-                 strategy: str = "auto", chunk_width: int = DEFAULT_CHUNK_WIDTH,
-                 per_group: DataFrame | None = None,
-                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Add running statistics of ``value`` over each group's rows.
-
-    Rows of a group (``keys``) are ordered by ``order`` ascending with NULLs last,
-    then by ``tie``, which must be unique within a group and non-NULL. Added columns:
-
-    * ``_rn``          1-based row number
-    * ``_prev_order``  ``order`` of the previous row, NULL for the first
-    * ``_cum_sum``     sum of non-NULL values up to and including the row
-    * ``_prior_n``     number of non-NULL values in earlier rows
-    * ``_prior_mean``  their mean, NULL when there are none
-    * ``_prior_std``   their sample standard deviation, NULL below two values
-
-    ``per_group`` (one row per group key) adds its other columns to every row of
-    the group; the chunked plan joins it to the chunk table rather than the rows.
-    """
-    keys = list(keys)
-    if strategy == "window":
-        return _window_scan(df, keys, order, tie, value, per_group)
-    if strategy == "chunked":
-        return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
-    if strategy != "auto":
-        raise ValueError(f"unknown strategy {strategy!r}")
-    hot = hot_keys(df, keys, hot_rows)
-    if hot is None:
-        return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
-    if hot.isEmpty():
-        return _window_scan(df, keys, order, tie, value, per_group)
-    # At most MAX_HOT_KEYS rows, checked above.
-    tagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-    normal = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    heavy = tagged.filter(F.col("_hot")).drop("_hot")
-    return _window_scan(normal, keys, order, tie, value, per_group).unionByName(
-        _chunked_scan(heavy, keys, order, tie, value, chunk_width, per_group))
+    return out.drop("_chunk", *offsets, "_rn_in", "_i_n", "_i_mean", "_i_m2", "_i_min", "_i_max", "_i_sum")

@@ -39,6 +39,12 @@ def prior_destination_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("txn_id", "step", "nameDest", "is_repeat_perpetrator", "prior_fraud_count")
 
 
+def recent_destination_frauds(spark: SparkSession, data_dir: str, window_hours: int = 168) -> DataFrame:
+    """For new transactions, frauds at the destination in the last ``window_hours`` before."""
+    out = dest_fraud_history_asof(new_batch(spark, data_dir), history(spark, data_dir), window_hours=window_hours)
+    return out.select("txn_id", "step", "nameDest", "is_repeat_perpetrator", "prior_fraud_count")
+
+
 def prior_destination_frauds_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For history transactions, frauds at the destination in hours strictly before."""
     rows = loaded_history(spark, data_dir)

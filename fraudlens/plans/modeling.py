@@ -102,13 +102,10 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, data_dir: str):
     """The saved model for this table folder, training it first when absent."""
     path = training.latest_model_path(spark, _registry(spark, data_dir))
-    if path is not None:
-        try:
-            return training.load_model(spark, path)
-        except Exception:
-            pass
-    train_fraud_model(spark, data_dir).collect()
-    return training.load_model(spark, training.latest_model_path(spark, _registry(spark, data_dir)))
+    if path is None:
+        train_fraud_model(spark, data_dir).collect()
+        path = training.latest_model_path(spark, _registry(spark, data_dir))
+    return training.load_model(spark, path)
 
 
 def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

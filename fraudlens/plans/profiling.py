@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import hour_of_day
 from fraudlens.operators import profile
-from fraudlens.operators.sampling import stratified_subsample
 from fraudlens.plans.features import loaded_history
 from fraudlens.schema import MONEY_COLUMNS
 from fraudlens.session import job_folder
@@ -159,7 +158,6 @@ def max_amount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(df: DataFrame) -> dict[str, DataFrame]:
     """Every profile of one loaded table, by name."""
-    sample = stratified_subsample(df, frac=0.1, seed=42)
     flagged = profile.flag_columns(df)
     return {
         "table_profile": profile.table_profile(df),
@@ -168,10 +166,10 @@ def profile_tables(df: DataFrame) -> dict[str, DataFrame]:
         "correlation_matrix": profile.correlation_matrix(df, CORRELATION_COLUMNS),
         "class_counts": profile.class_counts(df),
         "duplicate_row_count": profile.duplicate_row_count(df),
-        "counts_by_type": profile.counts_by(sample, ["type", "isFraud"]),
+        "counts_by_type": profile.counts_by(df, ["type", "isFraud"]),
         "class_mean_median": profile.class_mean_median(df),
-        "class_distribution": profile.class_distribution(sample),
-        "pair_density": profile.pair_density(sample),
+        "class_distribution": profile.class_distribution(df),
+        "pair_density": profile.pair_density(df),
         "hourly_fraud_share": profile.hourly_class_share(df),
         "counts_by_party_type": profile.counts_by_party_type(df),
         "repeat_accounts": profile.repeat_accounts(df),

@@ -2,7 +2,7 @@
 WITH loaded AS (
   SELECT txn_id, step, type, CASE WHEN CAST(amount AS VARCHAR) ILIKE '%nan' THEN NULL ELSE amount END AS amount,
          nameOrig, isFraud
-  FROM txns WHERE nameOrig IS NOT NULL AND step IS NOT NULL
+  FROM txns
 ), c AS (
   SELECT * FROM loaded WHERE type = 'CASH_OUT'
 ), t AS (

@@ -27,7 +27,11 @@ def _cast_by_name(df: DataFrame) -> DataFrame:
     for name in df.columns:
         want = TRANSACTION_TYPES.get(name)
         if want is not None and df.schema[name].dataType != want:
-            casts[name] = F.col(name).try_cast(want)
+            value = F.col(name).try_cast(want)
+            if isinstance(want, T.IntegralType):  # tools write 5.0 once a column has gaps
+                whole = F.col(name).try_cast("double")
+                value = F.coalesce(value, F.when(whole == F.floor(whole), whole.try_cast(want)))
+            casts[name] = value
     return df.withColumns(casts) if casts else df
 
 
@@ -47,7 +51,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """
     ext = _extension(path)
     if ext not in (".parquet", ".csv"):
-        raise ValueError(f"Unsupported file format: {ext or '(none)'}. Use CSV or Parquet.")
+        raise ValueError(f"{path} ends in {ext or 'no extension'}; tables are .parquet or .csv")
     try:
         if ext == ".parquet":
             df = spark.read.parquet(path)
@@ -56,7 +60,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
             df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"Dataset not found at {path}") from exc
+            raise FileNotFoundError(f"there is no table at {path}") from exc
         raise
     return _cast_by_name(df)
 
@@ -71,7 +75,7 @@ def load_transactions(spark: SparkSession, path: str, require_label: bool = True
     if LEGACY_FLAG in df.columns:
         df = df.drop(LEGACY_FLAG)
     if require_label and LABEL not in df.columns:
-        raise ValueError(f"Target column '{LABEL}' missing")
+        raise ValueError(f"{path} has no label column {LABEL!r}, which training needs")
     return nan_to_null(df)
 
 

@@ -106,8 +106,14 @@ class InboxScorer:
             parsed = parse_rows(batch, status.drop("batch_id"))
             feats = file_features(parsed, self.window_size, gap_fill=self.meta.gap_fill)
             scored = score_features(feats, self.model, self.meta).select(*SCORED_OUTPUT)
+            # A file without any complete row gets one blank row, which replaces the
+            # predictions of an earlier delivery; read_predictions leaves it out.
+            blank = parsed.select("source_file").distinct().join(
+                scored.select("source_file").distinct(), "source_file", "left_anti")
+            scored = scored.unionByName(blank, allowMissingColumns=True)
             (scored.repartition("source_file").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("header", True)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .partitionBy("source_file").csv(self.predictions_path))
         status.unpersist()
         batch.unpersist()
@@ -143,4 +149,4 @@ def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     path = posixpath.join(out_dir, "predictions")
     df = (spark.read.schema(PREDICTION_SCHEMA + ", source_file string").option("header", True)
           .csv(path))
-    return df.select(*SCORED_OUTPUT)
+    return df.filter(F.col("fraud_probability").isNotNull()).select(*SCORED_OUTPUT)

@@ -1,26 +1,15 @@
-"""Shared fixtures: one local session, the table folders and a DuckDB oracle."""
+"""Shared fixtures: one local session and the table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from fraudlens.session import RECOMMENDED_CONF
-
-TABLES = ("txns", "new_txns", "inbox_lines")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -28,12 +17,11 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="fraudlens-test-")
     builder = (SparkSession.builder.master("local[4]").appName("fraudlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.ui.enabled", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -51,40 +39,3 @@ def sf_tiny() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _is_null(v) -> bool:
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
-def assert_same_rows(spark_df, sql: str, folder: str, key: list[str] | None = None,
-                     places: int = 6, rel: float = 1e-9):
-    """Compare a Spark result with DuckDB's answer to ``sql`` on the same tables."""
-    want = duck(folder).execute(sql).fetchdf()
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert len(got) == len(want), (len(got), len(want))
-    key = key or list(got.columns)
-    got = got.sort_values(key, na_position="last").reset_index(drop=True)
-    want = want.sort_values(key, na_position="last").reset_index(drop=True)
-    for col in got.columns:
-        for i, (a, b) in enumerate(zip(got[col].tolist(), want[col].tolist())):
-            a_null, b_null = _is_null(a), _is_null(b)
-            if a_null or b_null:
-                assert a_null and b_null, (col, i, a, b)
-            elif isinstance(a, float) or isinstance(b, float):
-                assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=10 ** -places), (col, i, a, b)
-            else:
-                assert a == b, (col, i, a, b)

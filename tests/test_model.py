@@ -148,7 +148,7 @@ def test_standard_scale_laws(spark, sf_tiny):
 
 @pytest.mark.parametrize("name", ["class_weight", "standard_scale"])
 def test_matches_sql(spark, sf_small, name):
-    from conftest import assert_same_rows
+    from table_checks import assert_same_rows
     from fraudlens.plans.sql import reference_sql
     key = ["txn_id"] if name == "standard_scale" else None
     assert_same_rows(getattr(modeling, name)(spark, sf_small), reference_sql(name), sf_small, key,

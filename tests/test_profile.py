@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from fraudlens.plans import profiling
 from fraudlens.plans.sql import reference_sql
 
@@ -54,7 +54,7 @@ def _ranks(values, x):
 
 
 def test_approx_quartiles_within_rank_error(spark, sf_small):
-    from conftest import duck
+    from table_checks import duck
     got = {r.column_name: r for r in profiling.numeric_summary_approx(spark, sf_small).collect()}
     con = duck(sf_small)
     for col in ("amount", "step", "oldbalanceDest"):

@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from fraudlens.operators.sender_scan import SCAN_COLUMNS, ordered_scan
 
@@ -27,36 +29,36 @@ def _same(a, b, tol=1e-9):
     return abs(a - b) <= tol * max(1.0, abs(b))
 
 
-@pytest.mark.parametrize("seed, width, strategy", [
-    (1, 1, "chunked"), (2, 3, "chunked"), (3, 64, "chunked"), (4, 1 << 16, "chunked"),
-    (5, 2, "auto"), (6, 5, "auto")])
-def test_chunked_equals_window(spark, seed, width, strategy):
-    df = spark.createDataFrame(_rows(seed), "id long, sender string, step long, v double")
-    cols = ["id", *SCAN_COLUMNS]
-    # With "auto", senders above 20 rows (the hot one among them) take the chunked plan.
-    a = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", strategy=strategy,
-                                       chunk_width=width, hot_rows=20)
-         .select(*cols).collect()}
-    b = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", strategy="window")
-         .select(*cols).collect()}
+def _direct(df):
+    """The same statistics from one plain window for each sender."""
+    w = Window.partitionBy("sender").orderBy(F.col("step").asc_nulls_last(), "id")
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
+    return df.select(
+        "id", F.row_number().over(w).alias("_rn"), F.lag("step").over(w).alias("_prev_order"),
+        F.sum("v").over(upto).alias("_cum_sum"), F.count("v").over(before).alias("_prior_n"),
+        F.avg("v").over(before).alias("_prior_mean"), F.stddev_samp("v").over(before).alias("_prior_std"))
+
+
+def _assert_equals_direct(df, width):
+    a = {r.id: r for r in ordered_scan(df, ["sender"], "step", "id", "v", chunk_width=width)
+         .select("id", *SCAN_COLUMNS).collect()}
+    b = {r.id: r for r in _direct(df).collect()}
     assert a.keys() == b.keys()
     for k in a:
         for c in SCAN_COLUMNS:
             assert _same(a[k][c], b[k][c]), (k, c, a[k][c], b[k][c])
 
 
-def test_equal_values_have_zero_spread(spark):
-    rows = [(i, "C1", i // 3, 7.25) for i in range(40)]
+@pytest.mark.parametrize("seed, width", [(1, 1), (2, 3), (3, 64), (4, 1 << 16)])
+def test_scan_equals_plain_window(spark, seed, width):
+    _assert_equals_direct(spark.createDataFrame(_rows(seed), "id long, sender string, step long, v double"), width)
+
+
+@pytest.mark.parametrize("width", [1, 2, 1 << 16])
+def test_equal_values_have_zero_spread_until_one_differs(spark, width):
+    rows = [(100 * n + i, f"C{n}", i // 4, math.log1p(12345.67) if i < n else 3.3 + i)
+            for n in range(3, 8) for i in range(12)]
     df = spark.createDataFrame(rows, "id long, sender string, step long, v double")
-    out = ordered_scan(df, ["sender"], "step", "id", "v", strategy="chunked", chunk_width=4).collect()
-    assert all(r._prior_std in (None, 0.0) for r in out)
-
-
-def test_too_many_hot_groups_fall_back_to_chunks(spark, monkeypatch):
-    df = spark.createDataFrame(_rows(9), "id long, sender string, step long, v double")
-    monkeypatch.setattr("fraudlens.operators.sender_scan.MAX_HOT_KEYS", 1)
-    from fraudlens.operators import sender_scan
-    assert sender_scan.hot_keys(df, ["sender"], 5, max_keys=1) is None
-    a = ordered_scan(df, ["sender"], "step", "id", "v", hot_rows=5).select("id", "_rn").collect()
-    b = ordered_scan(df, ["sender"], "step", "id", "v", strategy="window").select("id", "_rn").collect()
-    assert sorted(a) == sorted(b)
+    _assert_equals_direct(df, width)
+    out = ordered_scan(df, ["sender"], "step", "id", "v", chunk_width=width).collect()
+    assert all(r._prior_std == 0.0 for r in out if 2 <= r.id % 100 <= r.id // 100)
