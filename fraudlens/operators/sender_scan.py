@@ -11,8 +11,7 @@ with the same group key, the same order value and the same block of
 ``chunk_width`` tie-break values. The tie-break is unique, so no chunk holds more
 than ``chunk_width`` rows however hot its key is. The plan then
 
-1. aggregates rows into chunk totals (count, sum, mean, central moment), with
-   map-side partial aggregation;
+1. computes chunk totals (count, sum, mean, central moment), in the order of the rows;
 2. turns the chunk totals into offsets with a window over the chunk table, which
    holds few entries for a hot key (one per order value and block);
 3. joins the offsets back to the rows by chunk and finishes each row with a window
@@ -63,10 +62,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value
     rows = df.withColumn("_chunk", F.floor(F.col(tie) / F.lit(chunk_width)).cast("long"))
     chunk_key = [*keys, order, "_chunk"]
 
-    chunks = rows.groupBy(*chunk_key).agg(
-        F.count(F.lit(1)).alias("_c_rows"), F.count(v).alias("_c_n"), F.sum(v).alias("_c_sum"),
-        F.avg(v).alias("_c_mean"), (F.var_pop(v) * F.count(v)).alias("_c_m2"),
-        F.min(v).alias("_c_min"), F.max(v).alias("_c_max"))
+    # Totals come from ordered windows rather than partial sums, so that the same rows give
+    # the same bits however they are partitioned.
+    ordered = Window.partitionBy(*chunk_key).orderBy(F.col(tie).asc())
+    all_ = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunks = rows.select(
+        *chunk_key, F.row_number().over(ordered).alias("_first"), F.count(F.lit(1)).over(all_).alias("_c_rows"),
+        F.count(v).over(all_).alias("_c_n"), F.sum(v).over(all_).alias("_c_sum"),
+        F.avg(v).over(all_).alias("_c_mean"), (F.var_pop(v).over(all_) * F.count(v).over(all_)).alias("_c_m2"),
+        F.min(v).over(all_).alias("_c_min"), F.max(v).over(all_).alias("_c_max")).filter("_first = 1")
     wc = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col("_chunk").asc())
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     # Deviations are taken from the group's first mean, which keeps the summands small.
@@ -94,13 +98,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value
     offsets = ["_b_rows", "_b_n", "_b_sum", "_b_mean", "_b_m2", "_b_min", "_b_max", "_b_prev_order"]
     joined = rows.join(chunks, cond, "left").select(rows["*"], *[chunks[c] for c in (*offsets, *carried)])
 
-    wr = Window.partitionBy(*chunk_key).orderBy(F.col(tie).asc())
-    earlier = wr.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.withColumns({
-        "_rn_in": F.row_number().over(wr), "_i_n": F.count(v).over(earlier), "_i_mean": F.avg(v).over(earlier),
+        "_rn_in": F.row_number().over(ordered), "_i_n": F.count(v).over(earlier), "_i_mean": F.avg(v).over(earlier),
         "_i_m2": F.var_pop(v).over(earlier) * F.count(v).over(earlier),
         "_i_min": F.min(v).over(earlier), "_i_max": F.max(v).over(earlier),
-        "_i_sum": F.sum(v).over(wr.rowsBetween(Window.unboundedPreceding, 0)),
+        "_i_sum": F.sum(v).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
     })
     a, b = F.coalesce(F.col("_b_n"), F.lit(0)), F.col("_i_n")
     low, high = F.least("_b_min", "_i_min"), F.greatest("_b_max", "_i_max")
