@@ -11,11 +11,16 @@ import re
 import struct
 
 #: Words whose ids a process keeps; all are forgotten when there are more.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 700_000
 #: A single blank between two other characters: no token of a byte-level vocabulary reaches across its left edge.
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 #: White space to Python but not to the tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Words that no tokenizer here divides or normalises before its model sees them.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+#: Byte-level models write printable bytes as themselves and the others, in order, as the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 _ENCODERS: dict[tuple[int, bool], WordEncoder] = {}
 
 
@@ -32,6 +37,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.blanks = blanks
         self.words: dict[str, bytes] = {}
         self.marks = {m: self._ids([m])[0] for m in ",."}
@@ -40,6 +46,22 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(x := e.ids)}I", *x) for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; those of plain letters come straight from the model, at a third of the time."""
+        plain = [_LETTERS.fullmatch(w) is not None and "İ" not in w for w in words]
+        blank = " " if self.blanks else ""
+        others = [blank + w for w, p in zip(words, plain) if not p]
+        slow = iter(self._ids(others) if others else ())
+        out = []
+        for word, is_plain in zip(words, plain):
+            if is_plain:
+                signs = (blank + word).encode().decode("latin-1").translate(_BYTE_SIGNS)
+                ids = [t.id for t in self.model.tokenize(signs)]
+                out.append(struct.pack(f"<{len(ids)}I", *ids))
+            else:
+                out.append(next(slow))
+        return out
+
     def _plain(self, word: str) -> str:
         """The word, or a simpler one with the same ids."""
         return word if self.blanks or "Σ" in word or "İ" in word else word.lower()
@@ -51,7 +73,7 @@ class WordEncoder:
         # A comma or full stop after a letter is a token of its own.
         stems = {w: self._plain(w[:-1] if w[-1] in ",." and w[-2:-1].isalpha() else w) for w in words}
         new = [s for s in set(stems.values()) if s not in known]
-        known.update(zip(new, self._ids([" " + s for s in new] if self.blanks else new)))
+        known.update(zip(new, self._word_ids(new)))
         for word, stem in stems.items():
             known[word] = known[stem] + (self.marks[word[-1]] if word[-1] in ",." and word[-2:-1].isalpha() else b"")
 
