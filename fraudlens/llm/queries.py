@@ -20,7 +20,7 @@ from fraudlens.llm.packing import pack_documents
 from fraudlens.llm.quality import fit_quality, quality_of
 from fraudlens.llm.secret_scan import BASE_RULES, find_secrets, spans_text
 from fraudlens.llm.simhash import near_duplicate_groups
-from fraudlens.llm.text_batches import share_code
+from fraudlens.llm.text_batches import bounded_sample, share_code
 from fraudlens.llm.token_store import read_tokens, write_tokens
 from fraudlens.llm.toxicity import fit_toxicity, toxicity_of
 from fraudlens.session import checkpoint_root
@@ -44,11 +44,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, label: str, per_value: int = 3000) -> DataFrame:
+    """Texts to learn from: about ``per_value`` documents for each value of ``label``, none held out.
+
+    The labels are sampled before the join, so their side has a bounded size, is broadcast, and no text is shuffled.
+    """
+    chosen = bounded_sample(labels.where(~held_out()), label, "doc_id", per_value).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from the labels of those not held out."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    lexicon = fit_toxicity(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = fit_toxicity(with_labels(docs, read_table(spark, data_dir, "labels"), "toxic"))
     found = docs.select("doc_id", held_out().alias("held_out"), toxicity_of(lexicon)("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                         F.col("found.weight").alias("lexicon_weight"))
@@ -63,7 +71,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     grades = read_table(spark, data_dir, "labels").select(
         "doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
-    model = fit_quality(docs.where(~held_out()).select("doc_id", "text").join(grades, "doc_id"))
+    model = fit_quality(with_labels(docs, grades, "grade"))
     found = docs.select("doc_id", held_out().alias("held_out"), quality_of(model, 1)("text").alias("found"))
     return found.select("doc_id", "held_out", "found.expected_grade", F.col("found.tail").alias("good_probability"))
 
