@@ -65,14 +65,15 @@ def build_conversations(messages: DataFrame, key: str = "message_id", role: str
     linked = materialize(link_replies(messages, key, role, text))
     ways = linked.where("message_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("up"))
     ways = materialize(ways.select("message_id", F.coalesce("up", "message_id").alias("up"),
-                                   F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth")))
-    while True:  # each round doubles the number of replies that a link spans
+                                   F.when(F.col("up").isNull(), 0).otherwise(1).alias("depth"),
+                                   F.col("up").isNotNull().alias("moved")))
+    # Each round doubles the number of replies that a link spans; what has reached its beginning rests.
+    while not ways.where("moved").isEmpty():
         above = ways.where("depth > 0").select(F.col("message_id").alias("at"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        ways = materialize(ways.join(above, F.col("up") == F.col("at"), "left").select(
+        further = ways.where("moved").join(above, F.col("up") == F.col("at"), "left").select(
             "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")))
-        if ways.where("moved").isEmpty():
-            break
+            F.col("next").isNotNull().alias("moved"))
+        ways = materialize(ways.where("not moved").unionByName(further))
     places = ways.select(F.col("message_id").alias("at"), F.col("up").alias("conversation_id"), "depth")
     return linked.join(places, F.col("message_id") == F.col("at"), "left").select(
         "conversation_id", F.coalesce("depth", F.lit(0)).alias("depth"), "parent_id", "message_id", "role", "text")
