@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from string import punctuation
 
 #: Words whose ids a process keeps; all are forgotten when there are more.
 CACHED_WORDS = 700_000
@@ -40,42 +41,69 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.blanks = blanks
         self.words: dict[str, bytes] = {}
-        self.marks = {m: self._ids([m])[0] for m in ",."}
+        self.packed = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        self.marks = {"": b"", **{m: self._ids([m])[0] for m in ",."}}
+        self.blank, self.blank_sign = (" ", chr(_BYTE_SIGNS[32])) if blanks else ("", "")
+        self.line_break = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(x := e.ids)}I", *x) for e in found]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; those of plain letters come straight from the model, at a third of the time."""
-        plain = [_LETTERS.fullmatch(w) is not None and "İ" not in w for w in words]
-        blank = " " if self.blanks else ""
-        others = [blank + w for w, p in zip(words, plain) if not p]
-        slow = iter(self._ids(others) if others else ())
-        out = []
-        for word, is_plain in zip(words, plain):
-            if is_plain:
-                signs = (blank + word).encode().decode("latin-1").translate(_BYTE_SIGNS)
-                ids = [t.id for t in self.model.tokenize(signs)]
-                out.append(struct.pack(f"<{len(ids)}I", *ids))
-            else:
-                out.append(next(slow))
+        """The ids of each word; those of plain letters come straight from the model, at a third of the time.
+
+        A word with a blank in front stands for one that follows a line break.
+        """
+        tokenize, packed = self.model.tokenize, self.packed
+        others, out = [], []
+        for word in words:
+            broken = word[0] == " "
+            letters = word[1:] if broken else word
+            if _LETTERS.fullmatch(letters) is None or "İ" in letters:
+                others.append((len(out), "\n" + letters if broken else self.blank + letters))
+                out.append(b"")
+                continue
+            signs = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = b"".join([packed[t.id] for t in tokenize(signs if broken else self.blank_sign + signs)])
+            out.append(self.line_break + ids if broken else ids)
+        for (at, _), ids in zip(others, self._ids([text for _, text in others]) if others else ()):
+            out[at] = ids
         return out
 
     def _plain(self, word: str) -> str:
         """The word, or a simpler one with the same ids."""
         return word if self.blanks or "Σ" in word or "İ" in word else word.lower()
 
-    def _learn(self, words: set[str]) -> None:
+    def _stem(self, word: str) -> tuple[str, str]:
+        """A word parted from the punctuation after its last letter, which is a token run of its own."""
+        stem = word.rstrip(punctuation)
+        if len(stem) == len(word) or not stem[-1:].isalpha():
+            return self._plain(word), ""
+        return self._plain(stem), word[len(stem):]
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words. Those with a line break hardly ever return, so only their parts are kept."""
         known = self.words
         if len(known) + len(words) > CACHED_WORDS:
             known.clear()
-        # A comma or full stop after a letter is a token of its own.
-        stems = {w: self._plain(w[:-1] if w[-1] in ",." and w[-2:-1].isalpha() else w) for w in words}
-        new = [s for s in set(stems.values()) if s not in known]
+        parts, broken = {}, {}
+        for word in words:
+            if "\n" in word:
+                lines = word.split("\n")
+                if all(lines) and list(map(str.strip, lines)) == lines:
+                    broken[word] = [self._stem(x) for x in (lines[0], *[" " + x for x in lines[1:]])]
+                    continue
+            parts[word] = self._stem(word)
+        stems = {stem for stem, _ in parts.values()}.union(stem for found in broken.values() for stem, _ in found)
+        new = [s for s in stems if s not in known]
         known.update(zip(new, self._word_ids(new)))
-        for word, stem in stems.items():
-            known[word] = known[stem] + (self.marks[word[-1]] if word[-1] in ",." and word[-2:-1].isalpha() else b"")
+        tails = {tail for _, tail in parts.values()}.union(tail for found in broken.values() for _, tail in found)
+        tails = [t for t in tails if t not in self.marks]
+        marks = self.marks | dict(zip(tails, self._ids(tails) if tails else ()))
+        found = {word: known[stem] + marks[tail] if tail else known[stem] for word, (stem, tail) in parts.items()}
+        known.update(found)
+        return found | {word: b"".join([known[stem] + marks[tail] for stem, tail in x]) for word, x in broken.items()}
 
     def _look_up(self, text: str) -> tuple[str, list[str], list[bytes | None], str]:
         """A beginning and an end that are encoded as they are, the words between them, and their ids if known."""
@@ -84,8 +112,8 @@ class WordEncoder:
             return head, words, list(map(self.words.get, words)), end
         head, *words = text.split(" ")
         ids = list(map(self.words.get, words))
-        if head[-1:].isspace() or None in ids and any(
-                not w or w[0].isspace() or w[-1].isspace() for w, known in zip(words, ids) if known is None):
+        unknown = _unknown(words, ids)
+        if head[-1:].isspace() or not all(unknown) or list(map(str.strip, unknown)) != unknown:
             head, *words = _BETWEEN.split(text)
             end = " " + words.pop() if words and words[-1][-1].isspace() else ""
             return head, words, list(map(self.words.get, words)), end
@@ -94,18 +122,22 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         found = [self._look_up(t) for t in texts]
-        new = {w for _, words, ids, _ in found if None in ids for w, known in zip(words, ids) if known is None}
+        new = set().union(*[_unknown(words, ids) for _, words, ids, _ in found])
         if new:
-            self._learn(new)
+            learnt = self._learn(new)
             for _, words, ids, _ in found:
                 if None in ids:
-                    ids[:] = [self.words[w] if known is None else known for w, known in zip(words, ids)]
+                    ids[:] = [learnt[w] if known is None else known for w, known in zip(words, ids)]
         edges = [x for head, _, _, end in found for x in (head, end) if x]
         whole = iter(self._ids(edges) if edges else ())
         return [b"".join([next(whole) if head else b"", *ids, next(whole) if end else b""])
                 for head, _, ids, end in found]
 
 
+def _unknown(words: list[str], ids: list[bytes | None]) -> list[str]:
+    return [w for w, known in zip(words, ids) if known is None] if None in ids else []
+
+
 def encoder(definition: str, blanks: bool) -> WordEncoder:
     """The encoder of this process for a tokenizer definition, kept from task to task."""
     key = (hash(definition), blanks)
