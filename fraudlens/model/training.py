@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -116,9 +117,14 @@ def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
 def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = None,
                         settings: BoostedTreeSettings | None = None, test_size: float = 0.3,
                         validation_size: float = 0.2, seed: int = 42, label: str = LABEL,
-                        negative_fraction: float | None = None) -> TrainingResult:
+                        negative_fraction: float | None = None,
+                        numeric: Sequence[str] = NUMERIC_INPUTS,
+                        categorical: Sequence[str] = CATEGORICAL_INPUTS) -> TrainingResult:
     """Fit the encoding and boosted trees, tune the threshold, report on test rows.
 
+    ``numeric`` and ``categorical`` name the columns of ``features`` that the model reads, for
+    example with a destination's earlier frauds among them; rows to score must have them too.
+
     Each tree level is a pass over the fitting rows, so on very large tables pass
     ``negative_fraction`` to fit on every fraud and an exact seeded fraction of the
     other training rows, each weighing for those left out. Scaling and class weight are
@@ -135,7 +141,9 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     if negative_fraction is not None:
         fit_rows = materialize(stratified_subsample(fit_rows, negative_fraction, label, seed=seed))
 
-    encoding = Pipeline(stages=[ClassWeigher(labelCol=label, balance="positive"), FraudFeatureEncoder()]).fit(train)
+    encoding = Pipeline(stages=[
+        ClassWeigher(labelCol=label, balance="positive"),
+        FraudFeatureEncoder(numericCols=list(numeric), categoricalCols=list(categorical))]).fit(train)
     encoded = encoding.transform(fit_rows)
     if negative_fraction is not None:
         encoded = encoded.withColumn("weight", F.when(F.col(label) == 0, F.col("weight") / negative_fraction)
@@ -143,7 +151,7 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     model = PipelineModel([encoding.stages[1], boosted_trees(settings, label).fit(encoded)])
     threshold = tune_threshold(fraud_probability(model.transform(valid_rows)), label)
     gap_fill = sender_gap_median(raw_history) if raw_history is not None else 0.0
-    meta = ModelMeta(threshold=threshold, gap_fill=gap_fill)
+    meta = ModelMeta(threshold=threshold, gap_fill=gap_fill, input_columns=[*numeric, *categorical])
     report = quality_report(fraud_probability(model.transform(test)), threshold, label)
     return TrainingResult(model, meta, report)
 

@@ -3,9 +3,9 @@
 The job reads inbox lines as a stream (``fraudlens.sources.inbox``), and for each
 micro-batch:
 
-1. classifies every delivery and appends the verdicts to a status table and the
-   rejected ones to a rejects table, both partitioned by batch id, so a replayed
-   batch overwrites its own rows and nothing else;
+1. classifies every delivery and appends the verdicts, with the time of processing, to
+   a status table and the rejected ones to a rejects table, both partitioned by batch
+   id, so a replayed batch overwrites its own rows and nothing else;
 2. parses the accepted files, computes each file's per-sender history features
    with the file as its own group (row windows are not allowed on streaming
    frames, and a file must not see another file's rows however files are
@@ -96,7 +96,8 @@ class InboxScorer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        status = file_status(batch, self.folder).withColumn("batch_id", F.lit(batch_id)).persist()
+        status = file_status(batch, self.folder).withColumns({
+            "processed_at": F.current_timestamp(), "batch_id": F.lit(batch_id)}).persist()
         writer = status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id").parquet(self.status_path)
         (status.filter(F.col("status") == "rejected").write.mode("overwrite")

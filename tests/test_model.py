@@ -89,6 +89,14 @@ def test_negative_fraction_keeps_test_rows_whole(spark, sf_tiny):
         assert rows[label] == round(0.3 * feats.filter(F.col("isFraud") == label).count())
 
 
+def test_model_reads_the_chosen_inputs(spark, sf_tiny):
+    # A made-up input that equals the label, so only a model that reads it is always right.
+    feats = engineer_features(history(spark, sf_tiny)).withColumn("hint", F.col("isFraud") * 2.0)
+    result = training.train_boosted_trees(feats, settings=SMALL, numeric=["hint", "amount"], categorical=["type"])
+    assert result.meta.input_columns == ["hint", "amount", "type"]
+    assert all(r.f1 == pytest.approx(1.0) for r in result.report.collect())
+
+
 def test_scoring_reports_missing_inputs(trained, spark, sf_tiny):
     feats = engineer_features(new_batch(spark, sf_tiny), require_label=False).drop("tx_type")
     with pytest.raises(ValueError, match="tx_type"):
