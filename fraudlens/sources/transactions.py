@@ -21,8 +21,8 @@ def _extension(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1].lower()
 
 
-def _cast_by_name(df: DataFrame) -> DataFrame:
-    """Give known columns their declared types; unknown columns pass through."""
+def _casts(df: DataFrame) -> dict[str, Column]:
+    """The known columns that have another type than declared, each cast to it; NULL where that fails."""
     casts = {}
     for name in df.columns:
         want = TRANSACTION_TYPES.get(name)
@@ -32,7 +32,22 @@ def _cast_by_name(df: DataFrame) -> DataFrame:
                 whole = F.col(name).try_cast("double")
                 value = F.coalesce(value, F.when(whole == F.floor(whole), whole.try_cast(want)))
             casts[name] = value
-    return df.withColumns(casts) if casts else df
+    return casts
+
+
+def unreadable_values(spark: SparkSession, path: str) -> DataFrame:
+    """``(column_name, rows, example)``: the columns of a table with values that their type cannot hold.
+
+    :func:`read_table` turns such values, like ``1,250.00`` in a CSV file, into NULL.
+    """
+    df = _read_raw(spark, path)
+    found = []
+    for name, value in _casts(df).items():
+        lost = F.when(value.isNull(), F.col(name).cast("string"))
+        found.append(F.struct(F.lit(name).alias("column_name"), F.count(lost).alias("rows"), F.min(lost).alias("example")))
+    if not found:
+        return spark.createDataFrame([], "column_name string, rows long, example string")
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found")).where("rows > 0")
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -45,10 +60,16 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet or CSV table chosen by extension.
+    """Read a Parquet or CSV table chosen by extension; known columns get their declared types.
 
     Raises FileNotFoundError for a missing path and ValueError for any other extension.
     """
+    df = _read_raw(spark, path)
+    casts = _casts(df)
+    return df.withColumns(casts) if casts else df
+
+
+def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     ext = _extension(path)
     if ext not in (".parquet", ".csv"):
         raise ValueError(f"{path} ends in {ext or 'no extension'}; tables are .parquet or .csv")
@@ -62,7 +83,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         if exc.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"there is no table at {path}") from exc
         raise
-    return _cast_by_name(df)
+    return df
 
 
 def load_transactions(spark: SparkSession, path: str, require_label: bool = True) -> DataFrame:

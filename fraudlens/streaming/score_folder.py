@@ -1,6 +1,6 @@
 """Program that scores transaction files as they are moved into a folder.
 
-    spark-submit --conf spark.checkpoint.dir=DIR score_folder.py --files DIR --out DIR --model DIR
+    PYTHONPATH=. spark-submit --conf spark.checkpoint.dir=DIR fraudlens/streaming/score_folder.py --files DIR --out DIR --model DIR
 
 ``--files`` is the folder that holds ``incoming/``, ``--model`` one that ``save_model`` wrote.
 All folders must be on storage that every executor reaches. The job runs until it is stopped, or

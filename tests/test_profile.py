@@ -7,6 +7,7 @@ import pytest
 from table_checks import assert_same_rows
 from fraudlens.plans import profiling
 from fraudlens.plans.sql import reference_sql
+from fraudlens.plans.tables import history
 
 CASES = [
     ("null_counts", ["column_name"]),
@@ -74,9 +75,14 @@ def test_approx_median_within_rank_error(spark, sf_small):
     approx = {(r.isFraud, r.column_name, r.statistic): r.value
               for r in profiling.class_mean_median_approx(spark, sf_small).collect()}
     assert exact.keys() == approx.keys()
+    rows = history(spark, sf_small).toPandas()
     for key, value in exact.items():
         if key[2] == "mean":
             assert approx[key] == pytest.approx(value, rel=1e-12)
+        elif key[0] is not None:
+            values = rows.loc[rows.isFraud == key[0], key[1]].dropna().tolist()
+            lo, hi = _ranks(values, approx[key])
+            assert lo - 0.001 * len(values) - 1 <= 0.5 * (len(values) - 1) <= hi + 0.001 * len(values) + 1, key
 
 
 def test_profile_report_writes_tables(spark, sf_tiny):

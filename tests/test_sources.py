@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from fraudlens.sources.transactions import load_transactions
+from fraudlens.sources.transactions import load_transactions, unreadable_values
 
 HEADER = ("txn_id,step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,"
           "oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud")
@@ -40,6 +40,14 @@ def test_nan_becomes_null(spark):
     assert row.amount is None and row.newbalanceOrig is None
 
 
+def test_unreadable_values_are_reported(spark, sf_small):
+    # Made-up rows; 5.0 is a whole number, an empty field is a missing one.
+    path = _csv("u.csv", 'step,amount,isFraud\n5.0,"1,250.00",1\n6.5,--,0\n7,,0\n')
+    found = {tuple(r) for r in unreadable_values(spark, path).collect()}
+    assert found == {("step", 1, "6.5"), ("amount", 2, "--")}
+    assert unreadable_values(spark, os.path.join(sf_small, "txns.parquet")).count() == 0
+
+
 def test_parquet_keeps_every_row(spark, sf_small):
     df = load_transactions(spark, os.path.join(sf_small, "txns.parquet"))
     assert df.count() == 18000 and "isFlaggedFraud" not in df.columns
