@@ -35,7 +35,9 @@ BASE_RULES = (
 )
 #: Published formats of other credentials.
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # The key up to its end line; of a key that is cut off, the long runs of key characters after the first line.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+                              r"|(?:[\s\\]*[A-Za-z0-9+/=]{16,})*+)"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
