@@ -1,9 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
 Each message is parted into its own words and the passages that it quotes, level by level.
-A quoted passage and the own words of the message that it was taken from are equal but
-for case and white space, so their hashes link a reply to its original. Following
-the links gives conversations in reply order, from which the quotes are left out.
+A quoted passage and the words that it was taken from are equal but for case and white
+space, so their hashes link a reply to its original. Following the links gives
+conversations in reply order, from which the quotes are left out.
 """
 
 from __future__ import annotations
@@ -11,48 +11,80 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.operators.ordered import global_latest
 from fraudlens.session import materialize
 
-_MARKS = r"^\s*(?:>\s*)*"
+_QUOTED_LINE = r"(?md)^[\s&&[^\n]]*>[^\n]*(?:\n|\z)"
+#: Lines with the same marks and no blank one between them. Nothing is given back, so long ones need no deep stack.
+_PARAGRAPH = r"(?md)^([\s>&&[^\n]]*)(?=[^\s>])[^\n]*(?:\n\1(?=[^\s>])[^\n]*)*+"
 
 
-def passage(lines: Column, level: int) -> Column:
-    """The text at one quote level of an array of lines: 0 is a message's own text."""
-    depth = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[^>]", ""))
-    own = F.filter(lines, lambda line: depth(line) == level)
-    words = F.transform(own, lambda line: F.regexp_replace(line, _MARKS, "")) if level else own
-    return F.btrim(F.array_join(words, "\n"), F.lit(" \t\r\n"))
+def own_words(text: Column) -> Column:
+    """The text without the lines that are quotes."""
+    return F.btrim(F.regexp_replace(text, _QUOTED_LINE, ""), F.lit(" \t\r\n"))
 
 
-def passage_hash(text: Column) -> Column:
-    """Hash of a passage without regard to case and white space; NULL if there is nothing else."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+def paragraphs(text: Column) -> Column:
+    """Array of structs of quote level (0 is a message's own text) and lines, without regard to case and white space."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(_PARAGRAPH), F.lit(0))
+    level = lambda p: F.length(F.regexp_replace(F.regexp_extract(p, r"^[\s>]*", 0), r"\s+", ""))
+    plain = lambda line: F.trim(F.regexp_replace(line, r"^[\s>]+|\s+", " "))
+    return F.transform(found, lambda p: F.struct(level(p).alias("level"), F.transform(F.split(p, "\n"), plain).alias("lines")))
+
+
+def passage_keys(text: Column) -> Column:
+    """Array of structs of level, pair and key: the hashes by which a text's passages are found in another.
+
+    A passage is all text of a level. A pair is two neighbouring paragraphs with the step
+    between their levels, and tells apart messages of the same words that answer different ones.
+    """
+    def key(level: Column, pair: bool, *of: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(pair).alias("pair"), F.xxhash64(*of).alias("key"))
+
+    def keys(parts: Column) -> Column:
+        words = lambda p: F.array_join(p["lines"], " ")
+        whole = F.transform(F.array_distinct(parts["level"]), lambda level: key(
+            level, False, F.array_join(F.transform(F.filter(parts, lambda p: p["level"] == level), words), " ")))
+        n = F.greatest(F.size(parts) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(parts, 1, n), F.slice(parts, 2, n), lambda p, q: key(
+            F.least(p["level"], q["level"]), True, words(p), words(q), q["level"] - p["level"]))
+        return F.array_distinct(F.concat(whole, pairs))
+
+    # The paragraphs are bound to a name, so that they are found once and not for each use.
+    return F.flatten(F.transform(F.array(paragraphs(text)), keys))
 
 
 def link_replies(messages: DataFrame, key: str = "message_id", role: str = "role", text: str = "text") -> DataFrame:
     """``(message_id, role, text, parent_id)`` for each message, ``text`` being its own words.
 
-    The parent is the first message whose own text is what the reply quotes at the first level and that
-    itself quotes what the reply has at the second; without such a message, the first whose own text fits.
-    A parent has a smaller id than the reply. Each passage is looked up once for all its copies.
+    A parent has a smaller id than the reply. Each quoted passage is looked up in the latest earlier message with these
+    words of its own. Of the messages found for the shallowest level with any, the parent is the one that has
+    most of the passages, then most of the pairs, then the latest. So a reply whose original is missing follows what that quoted.
     """
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    parts = messages.select(F.col(key).alias("message_id"), F.col(role).alias("role"), lines.alias("lines"))
-    parts = parts.select("message_id", "role", passage(F.col("lines"), 0).alias("text"),
-                         *[passage_hash(passage(F.col("lines"), i)).alias(f"level{i}") for i in range(3)])
-    parts = materialize(parts)
-    known = parts.where("level0 is not null and message_id is not null")
-    exact = known.groupBy(F.col("level0").alias("a"), F.col("level1").alias("b")).agg(F.min("message_id").alias("exact"))
-    loose = known.groupBy(F.col("level0").alias("c")).agg(F.min("message_id").alias("loose"))
-    # Looked up for each distinct pair of quoted passages, so a passage that everybody quotes is one row.
-    asked = parts.where("level1 is not null").select("level1", "level2").distinct()
-    found = (asked.join(exact, (F.col("level1") == F.col("a")) & F.col("level2").eqNullSafe(F.col("b")), "left")
-             .join(loose, F.col("level1") == F.col("c"), "left")
-             .select(F.col("level1").alias("q1"), F.col("level2").alias("q2"), "exact", "loose"))
-    linked = parts.join(found, (F.col("level1") == F.col("q1")) & F.col("level2").eqNullSafe(F.col("q2")), "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("exact", "loose")]
-    return linked.select("message_id", "role", "text", F.coalesce(*earlier).alias("parent_id"))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    parts = materialize(messages.select(
+        F.monotonically_increasing_id().alias("row"), F.col(key).alias("message_id"), F.col(role).alias("role"),
+        own_words(whole).alias("text"), passage_keys(whole).alias("keys")))
+    known = parts.where("message_id is not null")
+    passages = known.select("row", "message_id", F.inline("keys")).withColumn("own", F.col("level") == 0)
+    # At the same id quotes come before own words, so no message answers itself.
+    latest = global_latest(passages, ["key", "message_id", "own"], "own")
+    found = latest.where(~F.col("own") & (F.col("_latest.key") == F.col("key"))).select(
+        "row", F.struct("level", "pair", "key", F.col("_latest.message_id").alias("parent")).alias("hit"))
+    hits = found.groupBy("row").agg(F.min("hit.level").alias("level"), F.collect_set("hit").alias("hits"))
+    hits = hits.select("row", F.filter("hits", lambda h: h["level"] == F.col("level")).alias("hits"))
+    hits = materialize(hits.select("row", "hits", F.array_distinct("hits.parent").alias("parents")))
+    clear = hits.where(F.size("parents") == 1).select("row", F.col("parents")[0].alias("parent_id"))
+
+    # Where passages lead to several messages, all of them are compared with each.
+    own = known.select("message_id", F.filter("keys", lambda k: k["level"] == 0).alias("own"))
+    several = hits.where(F.size("parents") > 1).select("row", "hits", F.explode("parents").alias("parent"))
+    shared = lambda pair: F.size(F.array_intersect(*[
+        F.transform(F.filter(c, lambda k: k["pair"] == pair), lambda k: k["key"]) for c in ("hits", "own")]))
+    best = (several.join(own, F.col("parent") == F.col("message_id"))
+            .groupBy("row").agg(F.max(F.struct(shared(False).alias("passages"), shared(True).alias("pairs"), "parent")).alias("best")))
+    parents = clear.unionByName(best.select("row", F.col("best.parent").alias("parent_id")))
+    return parts.join(parents, "row", "left").select("message_id", "role", "text", "parent_id")
 
 
 def build_conversations(messages: DataFrame, key: str = "message_id", role: str = "role", text: str = "text") -> DataFrame:

@@ -91,3 +91,18 @@ def global_running_sum(df: DataFrame, order_col: str | Sequence[str], sum_cols:
     out = joined.withColumns({
         f"_cum_{c}": F.col(f"_off_{c}") + F.col(f"_in_{c}") for c in sum_cols})
     return out.drop("_slice", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
+
+
+def global_latest(df: DataFrame, order_cols: Sequence[str], flag: str, buckets: int | None = None) -> DataFrame:
+    """Add ``_latest``: the ``order_cols`` of the last row for which ``flag`` is true, up to this row in their order.
+
+    A struct, or NULL if there is no such row. The order must be non-NULL; rows may share a place in it.
+    """
+    sliced = _sliced(df, order_cols, False, buckets)
+    place = F.when(F.col(flag), F.struct(*order_cols))
+    w = Window.partitionBy("_slice").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    inner = sliced.withColumn("_latest", F.last(place, ignorenulls=True).over(w))
+    wb = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    edges = sliced.groupBy("_slice").agg(F.max(place).alias("_last")).select("_slice", F.max("_last").over(wb).alias("_edge"))
+    joined = inner.join(F.broadcast(edges), "_slice", "left")
+    return joined.withColumn("_latest", F.coalesce("_latest", "_edge")).drop("_slice", "_edge")
