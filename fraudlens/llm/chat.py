@@ -2,8 +2,9 @@
 
 Each message is parted into its own words and the passages that it quotes, level by level.
 A quoted passage and the words that it was taken from are equal but for case and white
-space, so their hashes link a reply to its original. Following the links gives
-conversations in reply order, from which the quotes are left out.
+space, so their hashes link a reply to its original, also if it quotes only some lines or
+answers between them. Following the links gives conversations in reply order, from which
+the quotes are left out.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def paragraphs(text: Column) -> Column:
 def passage_keys(text: Column) -> Column:
     """Array of structs of level, pair and key: the hashes by which a text's passages are found in another.
 
-    A passage is all text of a level. A pair is two neighbouring paragraphs with the step
+    Passages are single lines, paragraphs and all text of a level. A pair is two neighbouring paragraphs with the step
     between their levels, and tells apart messages of the same words that answer different ones.
     """
     def key(level: Column, pair: bool, *of: Column) -> Column:
@@ -43,12 +44,14 @@ def passage_keys(text: Column) -> Column:
 
     def keys(parts: Column) -> Column:
         words = lambda p: F.array_join(p["lines"], " ")
+        lines = F.flatten(F.transform(parts, lambda p: F.transform(p["lines"], lambda line: key(p["level"], False, line))))
+        single = F.transform(parts, lambda p: key(p["level"], False, words(p)))
         whole = F.transform(F.array_distinct(parts["level"]), lambda level: key(
             level, False, F.array_join(F.transform(F.filter(parts, lambda p: p["level"] == level), words), " ")))
         n = F.greatest(F.size(parts) - 1, F.lit(0))
         pairs = F.zip_with(F.slice(parts, 1, n), F.slice(parts, 2, n), lambda p, q: key(
             F.least(p["level"], q["level"]), True, words(p), words(q), q["level"] - p["level"]))
-        return F.array_distinct(F.concat(whole, pairs))
+        return F.array_distinct(F.concat(lines, single, whole, pairs))
 
     # The paragraphs are bound to a name, so that they are found once and not for each use.
     return F.flatten(F.transform(F.array(paragraphs(text)), keys))
