@@ -175,10 +175,16 @@ def _labeller(model: LanguageModel, penalty: float):
         scores = cache.scores[at]
         totals = scores.sum(axis=0, dtype=np.float64)
         best = int(totals.argmax())
-        # Where no stretch of words gains more in another language than one change costs,
-        # the whole text is in one language.
-        ahead = np.cumsum(scores - scores[:, best:best + 1], axis=0)
-        if (ahead - np.minimum(np.minimum.accumulate(ahead, axis=0), 0)).max() <= penalty:
+        # Where no two adjoining stretches of words together gain as much in other languages as one
+        # change costs, the whole text is in one language.
+        ahead = np.zeros((len(scores) + 1, k), scores.dtype)
+        np.cumsum(scores - scores[:, best:best + 1], axis=0, out=ahead[1:])
+        ending = ahead - np.minimum.accumulate(ahead, axis=0)
+        most = ending.max()
+        if penalty / 2 <= most < penalty:
+            following = np.maximum.accumulate(ahead[::-1], axis=0)[::-1] - ahead
+            most = (ending.max(axis=1) + following.max(axis=1)).max() / 2
+        if most < penalty / 2:
             second = np.partition(totals, -2)[-2] if k > 1 else -np.inf
             return names[best], float(1 / (1 + np.exp(second - totals[best]))), f"0:{len(text)}:{names[best]}"
         path = best_path(scores, penalty)
