@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.decontaminate import contaminated
+from fraudlens.llm.divergence import divergence_of, fit_references
 from fraudlens.llm.fingerprint import edit_robustness
 from fraudlens.llm.language import fit_languages, language_of
 from fraudlens.llm.packing import pack_documents
@@ -126,3 +127,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least 80% of the five-word shingles of a benchmark item."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that tell poor text, and whether each document passes their limits and resembles a known language."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", divergence_of(fit_references(docs))("text").alias("found")).select("doc_id", "found.*")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.col("divergence") <= 1)).alias("kept"), "divergence")
