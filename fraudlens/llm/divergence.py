@@ -135,13 +135,13 @@ def fit_references(docs: DataFrame, lang: str = "lang", text: str = "text") -> R
     tallies = rows.mapInPandas(tally, "lang string, what int, item string, texts long, times long")
     tallies = tallies.groupBy("lang", "what", "item").agg(F.sum("texts").alias("texts"), F.sum("times").alias("times"))
     first = Window.partitionBy("lang", "what").orderBy(F.col("texts").desc(), "item")
-    tallies = tallies.withColumn("place", F.row_number().over(first))
-    few = tallies.where((F.col("what") != -1) | (F.col("place") <= COMMON_WORDS)).drop("place").toPandas()
+    # A class has at most 1001 shares in thousandths. One limit for all lets Spark drop most words before they are shuffled.
+    few = tallies.withColumn("place", F.row_number().over(first)).where(F.col("place") <= 1001).toPandas()
     classes, common = {}, {}
     for language, found in few.groupby("lang"):
         shares = [_median(found[found["what"] == i]) for i in range(len(CLASSES))]
         classes[language] = np.array(shares) / max(sum(shares), 1)
-        words = found[found["what"] == -1].sort_values("item")
+        words = found[(found["what"] == -1) & (found["place"] <= COMMON_WORDS)].sort_values("item")
         total = max(int(found.loc[found["what"] == -2, "times"].sum()), 1)
         common[language] = list(words["item"]), np.array([*words["times"], total - words["times"].sum()]) / total
     return References(classes, common)
