@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.operators.skew import join_lookup
 from fraudlens.session import materialize
 
 
@@ -14,8 +15,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_round
     Each round hangs the larger neighbours of every node on its smallest neighbour, then
     the smaller ones (alternating stars). Trees become flat after a number of rounds
     that grows with the logarithm of the longest path. Neighbours are never gathered
-    into lists, so a node may have any number of them. Every round is written to the
-    checkpoint folder. Links with a NULL end and links of a node to itself add nothing.
+    into lists, and those of a hub stay spread over all tasks, so a node may have any number
+    of them. Every round is written to the checkpoint folder. Links with a NULL end and
+    links of a node to itself add nothing.
     """
     x, y = F.col(a), F.col(b)
     flat = materialize(links.where(x != y).select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v")).distinct())
@@ -23,9 +25,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_round
     for _ in range(max_rounds):
         both = flat.unionByName(flat.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = join_lookup(both, low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = materialize(larger.distinct())
         low = larger.groupBy("u").agg(F.min("v").alias("m"))
-        hung = larger.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        hung = join_lookup(larger, low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         flat = materialize(hung.unionByName(low.select("u", F.col("m").alias("v"))).distinct())
         now = flat.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from fraudlens.operators.features import (
     sender_stats_carryover,
     sender_tx_count_hours,
 )
-from fraudlens.plans.tables import history
+from fraudlens.operators.sender_profiles import sender_statistics, update_profiles
+from fraudlens.plans.tables import history, new_batch
 from fraudlens.schema import TRANSACTION_COLUMNS
+from fraudlens.session import job_folder
+from fraudlens.sources.stored import VersionedTable
 
 
 def loaded_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,11 @@ def hourly_sender_counts(spark: SparkSession, data_dir: str, hours: int = 6) ->
 def carryover_sender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry-over sender statistics: a sender's first row inherits the previous sender's."""
     return sender_stats_carryover(history(spark, data_dir))
+
+
+def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each sender from stored profiles of the history, updated by the new batch alone."""
+    store = VersionedTable(spark, job_folder(spark, "sender_profiles", data_dir, uuid.uuid4().hex))
+    update_profiles(store, history(spark, data_dir), "txns")
+    update_profiles(store, new_batch(spark, data_dir), "new_txns")
+    return sender_statistics(store.read())

@@ -12,10 +12,13 @@ micro-batch:
    batched), and fills missing gaps with the model's saved gap fill;
 3. scores the rows and writes CSV with a header, partitioned by source file with
    dynamic partition overwrite: one output per source file, and a file delivered
-   again replaces its earlier output.
+   again replaces its earlier output;
+4. adds one row for each delivery to a log, with the time of scoring and the numbers of
+   rows scored and flagged.
 
 Files present at start are processed first; the checkpoint lets a restarted job
-resume without duplicate output. A file that fails the checks is listed and
+resume. The log is written last, and deliveries in it are not processed again, so
+they keep their row even if a batch is replayed or the checkpoint is lost. A file that fails the checks is listed and
 skipped; it never stops the stream.
 """
 
@@ -33,7 +36,8 @@ from fraudlens.model.scoring import score_features
 from fraudlens.model.training import ModelMeta
 from fraudlens.operators.features import engineer_features
 from fraudlens.session import ensure_checkpoint_dir
-from fraudlens.sources.inbox import file_status, parse_rows
+from fraudlens.sources.inbox import DELIVERY, file_status, latest_accepted, parse_rows
+from fraudlens.sources.stored import append_new, read_stored
 
 # Columns a file may lack; a row is only dropped for a NULL in a column its file has.
 OPTIONAL_COLUMNS = ["txn_id", "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "isFraud"]
@@ -58,14 +62,14 @@ PREDICTION_SCHEMA = (
 
 
 def file_features(parsed: DataFrame, window_size: int = 6, gap_fill: float | None = None,
-                  optional: Sequence[str] = OPTIONAL_COLUMNS) -> DataFrame:
-    """Per-sender history features of each file taken alone.
+                  optional: Sequence[str] = OPTIONAL_COLUMNS, file_keys: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Per-sender history features of each file taken alone; ``file_keys`` tell files apart.
 
     Rows are ordered by step, then line number; missing gaps take the file's own
     median gap unless ``gap_fill`` is given. A row is dropped for a NULL in any
     column except ``sender_mean`` and columns its file does not have.
     """
-    feats = engineer_features(parsed, window_size, gap_fill=gap_fill, group_keys=["source_file"],
+    feats = engineer_features(parsed, window_size, gap_fill=gap_fill, group_keys=list(file_keys),
                               tie="line_no", require_label=False,
                               keep_null_columns=[*optional, "_present", "arrived_at"])
     present_ok = [F.col(c).isNotNull() | ~F.array_contains("_present", c) for c in optional]
@@ -94,7 +98,14 @@ class InboxScorer:
     def predictions_path(self) -> str:
         return posixpath.join(self.out_dir, "predictions")
 
+    @property
+    def log_path(self) -> str:
+        return posixpath.join(self.out_dir, "log")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        logged = read_stored(batch.sparkSession, self.log_path)
+        if logged is not None:
+            batch = batch.join(logged.select(*DELIVERY), DELIVERY, "left_anti")
         batch = batch.persist()
         status = file_status(batch, self.folder).withColumns({
             "processed_at": F.current_timestamp(), "batch_id": F.lit(batch_id)}).persist()
@@ -104,21 +115,42 @@ class InboxScorer:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self.rejects_path))
         if self.model is not None:
-            parsed = parse_rows(batch, status.drop("batch_id"))
-            feats = file_features(parsed, self.window_size, gap_fill=self.meta.gap_fill)
-            scored = score_features(feats, self.model, self.meta).select(*SCORED_OUTPUT)
-            # A file without any complete row gets one blank row, which replaces the
-            # predictions of an earlier delivery; read_predictions leaves it out.
-            blank = parsed.select("source_file").distinct().join(
-                scored.select("source_file").distinct(), "source_file", "left_anti")
-            scored = scored.unionByName(blank, allowMissingColumns=True)
-            (scored.repartition("source_file").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").option("header", True)
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .partitionBy("source_file").csv(self.predictions_path))
+            scored = self.score(batch, status).persist()
+            self.write_predictions(scored, status)
+            append_new(self.log_rows(scored, status), self.log_path, DELIVERY)
+            scored.unpersist()
         status.unpersist()
         batch.unpersist()
 
+    def score(self, batch: DataFrame, status: DataFrame) -> DataFrame:
+        """The scored rows of every accepted delivery, each taken alone."""
+        parsed = parse_rows(batch, status.drop("batch_id"), every_delivery=True)
+        feats = file_features(parsed, self.window_size, gap_fill=self.meta.gap_fill, file_keys=["source_file", "arrived_at"])
+        return score_features(feats, self.model, self.meta).select(*SCORED_OUTPUT, "arrived_at")
+
+    def write_predictions(self, scored: DataFrame, status: DataFrame) -> None:
+        """Write the predictions of the latest delivery of each path.
+
+        A file without any complete row gets one blank row, which replaces the
+        predictions of an earlier delivery; read_predictions leaves it out.
+        """
+        latest = latest_accepted(status).withColumnRenamed("file_path", "source_file")
+        rows = latest.join(scored, ["source_file", "arrived_at"], "left").select(*SCORED_OUTPUT)
+        (rows.repartition("source_file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("header", True).option("lineSep", "\n")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .partitionBy("source_file").csv(self.predictions_path))
+
+    def log_rows(self, scored: DataFrame, status: DataFrame) -> DataFrame:
+        """One row for each delivery; the last three columns are NULL unless it was accepted."""
+        counts = scored.groupBy(F.col("source_file").alias("file_path"), "arrived_at").agg(
+            F.count("*").alias("scored_rows"), F.sum("predicted_isFraud").alias("flagged_rows"))
+        accepted = F.col("status") == "accepted"
+        return status.join(counts, DELIVERY, "left").select(
+            *DELIVERY, "status", "data_rows",
+            *[F.when(accepted, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("scored_rows", "flagged_rows")],
+            F.when(accepted, F.current_timestamp()).alias("scored_at"))
+
 
 def start_inbox_job(spark: SparkSession, lines: DataFrame, out_dir: str,
                     model: PipelineModel | None = None, meta: ModelMeta | None = None,
@@ -146,8 +178,13 @@ def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(out_dir, "rejects")).drop("batch_id")
 
 
+def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row for each file that was delivered, however often the job was restarted."""
+    return spark.read.parquet(posixpath.join(out_dir, "log"))
+
+
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     path = posixpath.join(out_dir, "predictions")
     df = (spark.read.schema(PREDICTION_SCHEMA + ", source_file string").option("header", True)
-          .csv(path))
+          .option("lineSep", "\n").csv(path))
     return df.filter(F.col("fraud_probability").isNotNull()).select(*SCORED_OUTPUT)

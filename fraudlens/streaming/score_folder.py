@@ -2,7 +2,8 @@
 
     PYTHONPATH=. spark-submit --conf spark.checkpoint.dir=DIR fraudlens/streaming/score_folder.py --files DIR --out DIR --model DIR
 
-``--files`` is the folder that holds ``incoming/``, ``--model`` one that ``save_model`` wrote.
+``--files`` is the folder that holds ``incoming/``, which is created if it is missing, ``--model`` one that
+``save_model`` wrote. ``log/`` in ``--out`` has one row for each delivered file.
 All folders must be on storage that every executor reaches. The job runs until it is stopped, or
 with ``--once`` until the files present are done. Started again with the same ``--out``, it goes on
 where it ended.
@@ -11,11 +12,13 @@ where it ended.
 from __future__ import annotations
 
 import argparse
+import posixpath
 from collections.abc import Sequence
 
 from fraudlens.model.training import load_model
 from fraudlens.session import build_session
 from fraudlens.sources.inbox import inbox_lines_from_folder
+from fraudlens.sources.stored import make_folder
 from fraudlens.streaming.inbox_job import start_inbox_job
 
 
@@ -31,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session("score-folder")
     model, meta = load_model(spark, options.model)
+    make_folder(spark, posixpath.join(options.files, options.accepted))
     lines = inbox_lines_from_folder(spark, options.files)
     start_inbox_job(spark, lines, options.out, model, meta, options.accepted, options.once,
                     options.every).awaitTermination()
