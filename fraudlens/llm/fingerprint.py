@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.text_batches import ordered_slice, text_function
+from fraudlens.llm.text_batches import id_text, ids_from, ordered_slice, text_function
 
 #: Bytes in a window, windows in a neighbourhood, and how often a feature must win in those that hold it.
 WINDOW, NEIGHBOURS, WINS = 16, 16, 6
@@ -135,12 +135,13 @@ def edit_robustness(docs: DataFrame, key: str = "doc_id", text: str = "text", sl
     The edited text has its last half replaced by the beginning of the next text in
     ascending order of ``key``, a unique whole number (after the last text comes the
     first). Texts are shuffled once, into ordered slices; the first text of a slice also
-    goes to the slice before it. NULL is read as empty.
+    goes to the slice before it. NULL is read as empty. A text without a key has no place in
+    the order: it is compared with the empty text.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = ordered_slice(rows, "doc_id", slices)
-    firsts = sorted(rows.groupBy(place.alias("slice")).agg(F.min("doc_id")).collect())
+    firsts = sorted(rows.where("doc_id is not null").groupBy(place.alias("slice")).agg(F.min("doc_id")).collect())
     guests = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     here = F.struct(place.alias("slice"), F.lit(False).alias("guest"))
     if guests:
@@ -149,21 +150,24 @@ def edit_robustness(docs: DataFrame, key: str = "doc_id", text: str = "text", sl
         placed = F.when(F.array_contains(F.map_keys(before), F.col("doc_id")), F.array(here, there)).otherwise(F.array(here))
     else:
         placed = F.array(here)
-    dealt = (rows.select("doc_id", "text", F.inline(placed)).repartition(slices, "slice")
-             .sortWithinPartitions("slice", "guest", "doc_id"))
+    dealt = (rows.select("doc_id", "text", F.inline(placed)).repartitionById(slices, "slice")
+             .sortWithinPartitions("slice", "guest", "doc_id").select(id_text("doc_id"), "text", "slice", "guest"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        last, data = None, _padded("")
+        nothing = None, "", None, data, windows(data), filters_of(None)
         for batch in batches:
             out = []
-            for doc, body, slice_, guest in zip(batch["doc_id"], batch["text"], batch["slice"], batch["guest"]):
+            for doc, body, slice_, guest in zip(ids_from(batch["doc_id"]), batch["text"], batch["slice"], batch["guest"]):
                 data = _padded(body)
                 parts = windows(data)
                 now = (doc, body, slice_, data, parts, digest(*parts) if body else filters_of(None))
                 if last and last[2] == slice_:
                     out.append(_compared(last, now))
-                last = None if guest else now
-            yield pd.DataFrame(out, columns=names)
+                if doc is None:
+                    out.append(_compared(now, nothing))
+                last = None if guest or doc is None else now
+            yield pd.DataFrame(out, columns=names, dtype=object)
 
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.text_batches import runs
-from fraudlens.llm.tokenizing import encoder
+from fraudlens.llm.text_batches import id_text, ids_from, runs
+from fraudlens.llm.tokenizing import ENCODED_CHARS, encoder
 
 #: ``doc_id``, ids of the document before the piece, its ids, all ids of the document, sequence and place in it.
 PIECE = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -96,8 +96,8 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, blanks: bool,
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
-                keys = iter(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None))
-                for run in runs(batch["text"]):
+                keys = iter(ids_from(batch["doc_id"]))
+                for run in runs(batch["text"], ENCODED_CHARS):
                     for ids in words.encode(run):
                         yield next(keys), ids + end
 
@@ -109,9 +109,9 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, blanks: bool,
                 offset += len(ids) // 4
             number += 1
             if len(rows) >= 2000:
-                yield pd.DataFrame(rows, columns=names)
+                yield pd.DataFrame(rows, columns=names, dtype=object)
                 rows = []
-        yield pd.DataFrame(rows, columns=names)
+        yield pd.DataFrame(rows, columns=names, dtype=object)
 
     names = [c.split()[0] for c in PIECE.split(", ")]
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(pack, PIECE)
+    return docs.select(id_text(key), F.col(text).alias("text")).mapInPandas(pack, PIECE)

@@ -48,6 +48,16 @@ def runs(texts: Iterable[str | None], max_chars: int = RUN_CHARS) -> Iterator[li
         yield run
 
 
+def id_text(key: str) -> Column:
+    """A whole-number key as text: in pandas, one NULL would turn the numbers of its batch into inexact floats."""
+    return F.col(key).cast("long").cast("string").alias("doc_id")
+
+
+def ids_from(texts: Iterable[str | None]) -> list[int | None]:
+    """The keys that :func:`id_text` wrote."""
+    return [None if t is None else int(t) for t in texts]
+
+
 def text_function(make: Callable[[], Callable[[list[str]], Sequence[tuple]]], schema: str):
     """A column function from a text column to a struct of ``schema``.
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from fraudlens.llm.text_batches import ordered_slice, runs
-from fraudlens.llm.tokenizing import encoder
+from fraudlens.llm.text_batches import id_text, ids_from, ordered_slice, runs
+from fraudlens.llm.tokenizing import ENCODED_CHARS, encoder
 
 #: Frequencies add up to this power of two.
 SCALE = 18
@@ -127,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, blank
     """Encode whole texts and write their ids to the new folder ``path``, in ascending order of ``key``.
 
     ``definition`` is the JSON text of a tokenizer. ``end_id`` follows the ids of each text; NULL is read as empty.
-    Only ids are shuffled, into ordered slices; each slice is then written as a run of segments.
+    Documents without a key come first, in any order. Only ids are shuffled, into ordered slices; each slice is then written as a run of segments.
     """
     slices = slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -137,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, blank
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             # Two bytes for each id halve the shuffle; larger ids take four, marked by an odd length.
-            yield pd.Series([_packed(ids + end) for run in runs(batch) for ids in words.encode(run)], dtype=object)
+            yield pd.Series([_packed(ids + end) for run in runs(batch, ENCODED_CHARS) for ids in words.encode(run)], dtype=object)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, where, first = [], 0, None, 0
@@ -148,8 +148,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, blank
                                   *encode_segment(np.concatenate([ids for _, ids in held])))], columns=names)
 
         for batch in batches:
-            for slice_, doc, packed in zip(batch["slice"], batch["doc_id"], batch["ids"]):
-                if held and (slice_ != where or size >= SEGMENT_IDS):
+            for slice_, doc, packed in zip(batch["slice"], ids_from(batch["doc_id"]), batch["ids"]):
+                # Documents without an id have segments of their own, as a NULL would make the ids beside it inexact.
+                if held and (slice_ != where or size >= SEGMENT_IDS or (doc is None) != (held[-1][0] is None)):
                     yield close()
                     first += size
                     held, size = [], 0
@@ -163,8 +164,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, blank
     names = [c.split()[0] for c in SEGMENT.split(", ")]
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = rows.select(ordered_slice(rows, "doc_id", slices).alias("slice"), "doc_id", ids_of("text").alias("ids"))
-    dealt = rows.repartition(slices, "slice").sortWithinPartitions("slice", "doc_id")
-    dealt.mapInPandas(segments, SEGMENT).write.parquet(path)
+    dealt = rows.repartitionById(slices, "slice").sortWithinPartitions("slice", "doc_id")
+    dealt.select("slice", id_text("doc_id"), "ids").mapInPandas(segments, SEGMENT).write.parquet(path)
 
 
 def _packed(ids: bytes) -> bytes:
@@ -194,7 +195,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row.lengths)
                 ids = decode_segment(int(ends[-1]), row.symbols, row.words, row.checkpoints, row.states, row.checksums)
                 starts = ends - row.lengths
-                yield pd.DataFrame({"doc_id": row.doc_ids, "start": before[row.slice] + row.first + starts,
+                docs = row.doc_ids if row.doc_ids.dtype == np.int64 else [None] * len(row.doc_ids)
+                yield pd.DataFrame({"doc_id": docs, "start": before[row.slice] + row.first + starts,
                                     "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends)]})
 
     return segments.mapInPandas(decode, "doc_id long, start long, ids binary")

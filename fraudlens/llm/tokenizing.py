@@ -11,12 +11,14 @@ import re
 import struct
 from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Characters to encode at a time: in longer runs, more words repeat.
+ENCODED_CHARS = 1 << 21
 #: Words whose ids a process keeps; all are forgotten when there are more.
-CACHED_WORDS = 700_000
-#: A single blank between two other characters: no token of a byte-level vocabulary reaches across its left edge.
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-#: White space to Python but not to the tokenizers.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+CACHED_WORDS = 500_000
 #: Words that no tokenizer here divides or normalises before its model sees them.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Byte-level models write printable bytes as themselves and the others, in order, as the characters from 256 on.
@@ -37,7 +39,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.blanks = blanks
         self.words: dict[str, bytes] = {}
@@ -82,7 +84,7 @@ class WordEncoder:
             return self._plain(word), ""
         return self._plain(stem), word[len(stem):]
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         """The ids of new words. Those with a line break hardly ever return, so only their parts are kept."""
         known = self.words
         if len(known) + len(words) > CACHED_WORDS:
@@ -105,37 +107,43 @@ class WordEncoder:
         known.update(found)
         return found | {word: b"".join([known[stem] + marks[tail] for stem, tail in x]) for word, x in broken.items()}
 
-    def _look_up(self, text: str) -> tuple[str, list[str], list[bytes | None], str]:
-        """A beginning and an end that are encoded as they are, the words between them, and their ids if known."""
-        if not self.blanks:
-            head, words, end = (text, [], "") if _SEPARATORS.search(text) else ("", text.split(), "")
-            return head, words, list(map(self.words.get, words)), end
-        head, *words = text.split(" ")
-        ids = list(map(self.words.get, words))
-        unknown = _unknown(words, ids)
-        if head[-1:].isspace() or not all(unknown) or list(map(str.strip, unknown)) != unknown:
-            head, *words = _BETWEEN.split(text)
-            end = " " + words.pop() if words and words[-1][-1].isspace() else ""
-            return head, words, list(map(self.words.get, words)), end
-        return head, words, ids, ""
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        found = [self._look_up(t) for t in texts]
-        new = set().union(*[_unknown(words, ids) for _, words, ids, _ in found])
-        if new:
-            learnt = self._learn(new)
-            for _, words, ids, _ in found:
-                if None in ids:
-                    ids[:] = [learnt[w] if known is None else known for w, known in zip(words, ids)]
-        edges = [x for head, _, _, end in found for x in (head, end) if x]
-        whole = iter(self._ids(edges) if edges else ())
-        return [b"".join([next(whole) if head else b"", *ids, next(whole) if end else b""])
-                for head, _, ids, end in found]
-
-
-def _unknown(words: list[str], ids: list[bytes | None]) -> list[str]:
-    return [w for w, known in zip(words, ids) if known is None] if None in ids else []
+        """The ids of each text, as the tokenizer gives them for the whole text."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        column = split.flatten().dictionary_encode()
+        words, places = column.dictionary, column.indices.to_numpy(zero_copy_only=False)
+        bounds = split.offsets.to_numpy()
+        # A blank is part of the word behind it, unless there are more blanks; such texts are encoded whole.
+        odd = pc.match_substring_regex(words, r"^$|^[\s\pZ\v\x{85}]|[\s\pZ\v\x{85}]$" if self.blanks else r"^$").to_numpy(zero_copy_only=False)
+        whole = np.logical_or.reduceat(odd[places], bounds[:-1]) & self.blanks
+        for special in self.special:
+            whole |= np.array([special in t for t in texts])
+        ids = self._known(words, odd)
+        if self.blanks:  # the first word has no blank before it
+            firsts = words.take(column.indices.take(pa.array(bounds[:-1]))).dictionary_encode()
+            places = places.copy()
+            places[bounds[:-1]] = len(words) + firsts.indices.to_numpy(zero_copy_only=False)
+            ids += self._ids(firsts.dictionary.to_pylist())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool, start, n = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(size) - size, size[places]
+        ends = np.cumsum(n)
+        found = pool[np.arange(n.sum()) + np.repeat(start[places] - ends + n, n)]
+        cuts = np.concatenate([[0], ends])[bounds].tolist()
+        out = [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(whole):
+            out[i] = self._ids([texts[i]])[0]
+        return out
+
+    def _known(self, words: pa.Array, left_out: np.ndarray) -> list[bytes]:
+        """The ids of each distinct word; none for those left out."""
+        names = words.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        ids = list(map(self.words.get, names))
+        if None in ids:
+            new = [i for i, known in enumerate(ids) if known is None]
+            learnt = self._learn([names[i] for i in new if not left_out[i]])
+            for i in new:
+                ids[i] = learnt.get(names[i], b"")
+        return ids
 
 
 def encoder(definition: str, blanks: bool) -> WordEncoder:
