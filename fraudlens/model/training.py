@@ -114,6 +114,37 @@ def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
     return stratified_split(materialize(features), test_size, seed=seed)
 
 
+def fit_boosted_trees(train: DataFrame, settings: BoostedTreeSettings | None = None, validation_size: float = 0.2,
+                      seed: int = 42, label: str = LABEL, negative_fraction: float | None = None,
+                      numeric: Sequence[str] = NUMERIC_INPUTS,
+                      categorical: Sequence[str] = CATEGORICAL_INPUTS) -> tuple[PipelineModel, float]:
+    """The encoding with boosted trees, and the threshold tuned on a part of the training rows held back for it.
+
+    Raises ValueError with the names of inputs that the rows lack, before anything is trained.
+    ``negative_fraction`` is explained at :func:`train_boosted_trees`.
+    """
+    missing = [c for c in (*numeric, *categorical) if c not in train.columns]
+    if missing:
+        raise ValueError(f"the rows to train on lack the model inputs {missing}")
+    settings = settings or BoostedTreeSettings()
+    ensure_checkpoint_dir(train.sparkSession)
+    parts = materialize(stratified_split(train, validation_size, seed=seed, salt="validation"))
+    fit_rows = parts.filter(~F.col("is_test")).drop("is_test")
+    valid_rows = parts.filter(F.col("is_test")).drop("is_test")
+    if negative_fraction is not None:
+        fit_rows = materialize(stratified_subsample(fit_rows, negative_fraction, label, seed=seed))
+
+    encoding = Pipeline(stages=[
+        ClassWeigher(labelCol=label, balance="positive"),
+        FraudFeatureEncoder(numericCols=list(numeric), categoricalCols=list(categorical))]).fit(train)
+    encoded = encoding.transform(fit_rows)
+    if negative_fraction is not None:
+        encoded = encoded.withColumn("weight", F.when(F.col(label) == 0, F.col("weight") / negative_fraction)
+                                     .otherwise(F.col("weight")))
+    model = PipelineModel([encoding.stages[1], boosted_trees(settings, label).fit(encoded)])
+    return model, tune_threshold(fraud_probability(model.transform(valid_rows)), label)
+
+
 def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = None,
                         settings: BoostedTreeSettings | None = None, test_size: float = 0.3,
                         validation_size: float = 0.2, seed: int = 42, label: str = LABEL,
@@ -130,30 +161,19 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     other training rows, each weighing for those left out. Scaling and class weight are
     fitted on all training rows. Validation and test rows are never subsampled.
     """
-    settings = settings or BoostedTreeSettings()
-    ensure_checkpoint_dir(features.sparkSession)
     split = split_rows(features, test_size, seed)
-    train = split.filter(~F.col("is_test")).drop("is_test")
-    test = split.filter(F.col("is_test")).drop("is_test")
-    parts = materialize(stratified_split(train, validation_size, seed=seed, salt="validation"))
-    fit_rows = parts.filter(~F.col("is_test")).drop("is_test")
-    valid_rows = parts.filter(F.col("is_test")).drop("is_test")
-    if negative_fraction is not None:
-        fit_rows = materialize(stratified_subsample(fit_rows, negative_fraction, label, seed=seed))
-
-    encoding = Pipeline(stages=[
-        ClassWeigher(labelCol=label, balance="positive"),
-        FraudFeatureEncoder(numericCols=list(numeric), categoricalCols=list(categorical))]).fit(train)
-    encoded = encoding.transform(fit_rows)
-    if negative_fraction is not None:
-        encoded = encoded.withColumn("weight", F.when(F.col(label) == 0, F.col("weight") / negative_fraction)
-                                     .otherwise(F.col("weight")))
-    model = PipelineModel([encoding.stages[1], boosted_trees(settings, label).fit(encoded)])
-    threshold = tune_threshold(fraud_probability(model.transform(valid_rows)), label)
     gap_fill = sender_gap_median(raw_history) if raw_history is not None else 0.0
+    return train_on_split(split, gap_fill, settings=settings, validation_size=validation_size, seed=seed, label=label,
+                          negative_fraction=negative_fraction, numeric=numeric, categorical=categorical)
+
+
+def train_on_split(split: DataFrame, gap_fill: float = 0.0, label: str = LABEL, numeric: Sequence[str] = NUMERIC_INPUTS,
+                   categorical: Sequence[str] = CATEGORICAL_INPUTS, **options) -> TrainingResult:
+    """Train on the rows without ``is_test`` and report on those with it (for ``options`` see :func:`fit_boosted_trees`)."""
+    train, test = (split.filter(F.col("is_test") == flag).drop("is_test") for flag in (False, True))
+    model, threshold = fit_boosted_trees(train, label=label, numeric=numeric, categorical=categorical, **options)
     meta = ModelMeta(threshold=threshold, gap_fill=gap_fill, input_columns=[*numeric, *categorical])
-    report = quality_report(fraud_probability(model.transform(test)), threshold, label)
-    return TrainingResult(model, meta, report)
+    return TrainingResult(model, meta, quality_report(fraud_probability(model.transform(test)), threshold, label))
 
 
 def train_random_forest(features: DataFrame, test_size: float = 0.3, seed: int = 42,

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.model import training
+from fraudlens.model import training, trials
 from fraudlens.model.encoding import fit_levels, fit_scaling, onehot_slots, scaled_expr
 from fraudlens.model.scoring import score_transactions
 from fraudlens.model.tuning import random_search
@@ -138,3 +138,17 @@ def scored_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest with balanced class weights; per-class test quality."""
     return training.train_random_forest(history_features(spark, data_dir), seed=SEED)
+
+
+def backtest_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week but the first, how well a model trained on the weeks before catches its frauds."""
+    return trials.backtest(history(spark, data_dir), seed=SEED)
+
+
+def compare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out quality of the model with three lists of inputs; each model is saved with its list."""
+    split = training.split_rows(history_features(spark, data_dir), seed=SEED)
+    folder = job_folder(spark, "input_lists", data_dir, uuid.uuid4().hex)
+    return trials.compare_inputs(
+        materialize(trials.with_training_frauds(split)), seed=SEED,
+        save=lambda name, result: training.save_model(result, posixpath.join(folder, name)))
