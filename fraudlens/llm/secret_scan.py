@@ -47,6 +47,10 @@ ALL_RULES = BASE_RULES + MORE_RULES
 #: A trigram query: any of these sets of trigrams must be contained in full.
 TrigramQuery = frozenset[frozenset[str]]
 _MOST_ALTERNATIVES = 64
+#: Trigrams whose presence one number holds.
+_BITS = 62
+#: Matches that are handled together, so that the time for texts with very many stays near to proportional.
+_BLOCK = 256
 
 
 def _literals(parsed) -> list[set[str]]:
@@ -100,38 +104,66 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...], key: str, text: s
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     grams = sorted(set().union(*(s for q in queries.values() for s in q)))
     folded = docs.select(F.col(key).alias("id"), F.lower(text).alias("folded"))
-    held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(g)), F.lit(1 << i)) for i, g in enumerate(grams)]))
-    postings = folded.select("id", F.explode(held).alias("gram"))
-    # Ids are brought together trigram by trigram; the set of those found is one bit each.
-    found = postings.groupBy("id").agg(F.bit_or("gram").alias("grams"))
+    held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(g)), F.struct(
+        F.lit(i // _BITS).alias("part"), F.lit(1 << i % _BITS).cast("long").alias("bit"))) for i, g in enumerate(grams)]))
+    postings = folded.select("id", F.inline(held))
+    # Ids are brought together trigram by trigram; the set of those found is one bit each, in as many numbers as it takes.
+    parts = [grams[i:i + _BITS] for i in range(0, len(grams), _BITS)]
+    found = postings.groupBy("id").agg(F.count("*").alias("n"), *[
+        F.coalesce(F.bit_or(F.when(F.col("part") == i, F.col("bit"))), F.lit(0)).alias(f"grams{i}") for i in range(len(parts))])
+
+    def contains(needed: frozenset[str]) -> Column:
+        masks = [(f"grams{i}", sum(1 << part.index(g) for g in needed & set(part))) for i, part in enumerate(parts)]
+        return reduce(Column.__and__, [F.col(c).bitwiseAND(F.lit(m)) == F.lit(m) for c, m in masks if m])
 
     def holds(query: TrigramQuery) -> Column:
-        needed = [sum(1 << grams.index(g) for g in s) for s in query]
-        return reduce(Column.__or__, [F.col("grams").bitwiseAND(F.lit(n)) == F.lit(n) for n in sorted(needed)])
+        return reduce(Column.__or__, [contains(s) for s in sorted(query, key=sorted)])
 
     kinds = F.array_compact(F.array(*[F.when(holds(q), F.lit(kind)) for kind, q in queries.items()]))
     return found.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def running(values: Column, combine, block: int = _BLOCK) -> Column:
+    """Array of the results of ``combine`` over all whole numbers up to each place.
+
+    An array that grows by one element is copied each time. So blocks are done by themselves and then brought together, which
+    keeps the time for long arrays near to proportional.
+    """
+    def plain(part: Column) -> Column:
+        def add(state: Column, x: Column) -> Column:
+            last = F.get(state, F.size(state) - 1)
+            return F.concat(state, F.array(F.when(last.isNull(), x).otherwise(combine(last, x))))
+
+        return F.aggregate(part, F.array().cast("array<int>"), add)
+
+    starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(block))).otherwise(F.array().cast("array<int>"))
+    # Each result is bound to a name, so that it is computed once.
+    blocks = F.transform(F.array(values), lambda v: F.transform(starts, lambda i: plain(F.slice(v, i, block))))
+
+    def joined(parts: Column) -> Column:
+        before = F.transform(F.array(plain(F.transform(parts, lambda p: F.element_at(p, -1)))), lambda ends: F.transform(
+            parts, lambda p, i: F.when(i == 0, p).otherwise(F.transform(p, lambda x: combine(F.get(ends, i - 1), x)))))
+        return F.flatten(F.flatten(before))
+
+    return F.flatten(F.transform(blocks, joined))
+
+
 def _matches(rule: SecretRule, order: int, text: Column) -> Column:
     """Spans of the rule's matches, leftmost first; ends are exclusive and in code points."""
-    pattern = F.lit(rule.pattern)
+    pattern, none = F.lit(rule.pattern), F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     whole = F.regexp_extract_all(text, pattern, F.lit(0))
     checked = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else whole
-    between = F.split(text, rule.pattern, -1)
-    span = "struct<start:int,order:int,kind:string,end:int>"
-    step = F.arrays_zip(whole.alias("whole"), checked.alias("checked"), F.slice(between, 1, F.size(whole)).alias("before"))
+    sizes = F.zip_with(whole, F.split(text, rule.pattern, -1), lambda m, before: F.struct(
+        F.length(m).alias("whole"), (F.length(before) + F.length(m)).alias("step")))
+    sizes = F.filter(sizes, lambda s: s["whole"].isNotNull())  # what follows the last match has none
 
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["before"])
-        end = start + F.length(m["whole"])
-        found = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(F.length(m["checked"]) >= rule.min_length, F.array(found)).otherwise(F.array().cast(f"array<{span}>"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+    def spans(found: Column) -> Column:
+        return F.zip_with(F.zip_with(found, running(found["step"], Column.__add__), lambda s, end: F.struct(
+            (end - s["whole"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"))),
+            checked, lambda span, group: F.when(F.length(group) >= rule.min_length, span))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(step, start, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(f"array<{span}>"))
+    found = F.array_compact(F.flatten(F.transform(F.array(sizes), spans)))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, key: str = "doc_id",
@@ -168,14 +200,23 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, k
     found = find_secrets(docs, rules, key, text)
     old = F.col(f"row.`{text}`")
 
-    def add(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        piece = F.concat(F.substring(old, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["done"], piece)).otherwise(state["done"]).alias("done"))
+    def cleaned(ends: Column) -> Column:
+        """The text between the secrets; ``ends`` are the furthest ends up to each secret."""
+        end = lambda i: F.coalesce(F.get(ends, i), F.lit(0))
+
+        def block(i: Column) -> Column:
+            """Finding a place in a text takes longer the later it is, so the stretch of some secrets is cut out first."""
+            at = end(i - 1)
+            stretch = F.substring(old, at + 1, end(F.least(i + _BLOCK, F.size("spans")) - 1) - at)
+            pieces = lambda text: F.array_join(F.transform(F.slice("spans", i + 1, _BLOCK), lambda s, j: F.when(
+                s["start"] >= end(i + j - 1), F.concat(F.substring(text, end(i + j - 1) - at + 1, s["start"] - end(i + j - 1)), F.lit(mark))
+            ).otherwise("")), "")
+            return F.transform(F.array(stretch), pieces)[0]
+
+        blocks = F.transform(F.sequence(F.lit(0), F.size("spans") - 1, F.lit(_BLOCK)), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(old, F.element_at(ends, -1) + 1, F.length(old)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    clean = F.aggregate("spans", start, add, lambda s: F.concat(s["done"], F.substring(old, s["at"] + 1, F.length(old))))
+    clean = F.transform(F.array(running(F.col("spans.end"), F.greatest)), cleaned)[0]
     new = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(old).alias("new"))
     columns = {text: F.col("new"), "n_chars": F.length("new").cast("long")}
     return new.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
