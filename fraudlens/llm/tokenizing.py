@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: Characters to encode at a time: in longer runs, more words repeat.
 ENCODED_CHARS = 1 << 21
 #: Words whose ids a process keeps; all are forgotten when there are more.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Words that no tokenizer here divides or normalises before its model sees them.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Byte-level models write printable bytes as themselves and the others, in order, as the characters from 256 on.
