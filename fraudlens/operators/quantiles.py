@@ -1,74 +1,65 @@
-"""Exact quantiles without a single-task merge.
+"""Exact quantiles of columns of any size, without sorting them.
 
-Spark's exact ``percentile`` keeps a count for every distinct value and merges a
-group's buffers in one task, which fails once a column has billions of distinct
-values. Here a quantile is found by rank instead:
-
-1. count rows per (key, value), a partial aggregate that collapses ties;
-2. a range-sliced running sum of those counts gives each distinct value the rank
-   range it covers within its key;
-3. the rows whose range holds the two ranks around ``q * (n - 1)`` are picked by a
-   join with a table of target ranks (at most two per key and quantile, broadcast)
-   and interpolated linearly.
-
-When an approximate distinct count shows every key has at most
-``max_distinct_in_task`` distinct values, Spark's exact ``percentile`` is used
-instead: its one-task merge is then bounded and it needs no sort.
+The value at a rank is found by narrowing the range that holds it. Each round divides the range of every
+wanted rank into equal parts, counts the rows in each part (a partial aggregate, so little is shuffled), and keeps the part
+that the rank falls into. It ends when all ranges are single values. A round makes a range thousands of times narrower,
+so amounts in cents take three or four rounds, however many rows there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.ordered import global_running_sum
+from fraudlens.session import materialize
 
+#: Parts into which a range is divided.
+PARTS = 4096
+#: Ranges are sent to every task if there are at most so many; with more, rows are shuffled by key to meet them.
+FEW_RANGES = 10_000
 
-# Most distinct values per key for which the one-task percentile merge is used.
-MAX_DISTINCT_IN_TASK = 1_000_000
 
+def _part(v: Column, low: Column, high: Column) -> Column:
+    """Which part of the range a value lies in; never falls as values rise. Halves keep the widest range finite."""
+    share = F.try_divide(v / 2 - low / 2, high / 2 - low / 2)
+    return F.when(v == high, PARTS - 1).otherwise(F.least(F.coalesce(F.floor(share * PARTS), F.lit(0)), F.lit(PARTS - 1))).cast("int")
 
-def _percentile_path(long: DataFrame, keys: list[str], value: str, qs: Sequence[float]) -> DataFrame:
-    v = F.col(value).cast("double")
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    per_key = long.filter(v.isNotNull()).groupBy(*keys).agg(F.percentile(v, qarr).alias("_p"))
-    pairs = F.arrays_zip(qarr.alias("q"), F.col("_p").alias("quantile"))
-    return per_key.select(*keys, F.inline(pairs))
 
+def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """``(keys..., q, quantile)`` for every key with non-NULL values and every q.
 
-def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
-                    qs: Sequence[float], max_distinct_in_task: int = MAX_DISTINCT_IN_TASK) -> DataFrame:
-    """``(keys..., q, quantile)`` for every key with non-NULL values and every q:
-    linear interpolation between the values at ranks floor and ceil of
-    ``q * (n - 1)``, ranks counted from 0 in ascending order."""
+    The quantile is interpolated between the values at ranks floor and ceil of ``q * (n - 1)``, counted from 0 in
+    ascending order. Values are finite numbers; ``long`` is read once for each round.
+    """
     keys = list(keys)
-    v = F.col(value).cast("double")
-    if max_distinct_in_task > 0:
-        widest = (long.groupBy(*keys).agg(F.approx_count_distinct(v, 0.05).alias("_d"))
-                  .agg(F.max("_d")).first()[0])
-        # The estimate errs by a few percent; the margin keeps the bound.
-        if widest is None or widest * 1.2 <= max_distinct_in_task:
-            return _percentile_path(long, keys, value, qs)
-    counts = (long.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    cum = global_running_sum(counts, "_v", ["_c"], partition_cols=keys).select(
-        *keys, "_v", (F.col("_cum__c") - F.col("_c")).alias("_from"),
-        F.col("_cum__c").alias("_to"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    targets = (sizes.select(*keys, "_n", F.explode(qarr).alias("q"))
-               .withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-               .select(*keys, "q", "_pos", F.explode(F.array(
-                   F.floor("_pos").cast("long"), F.ceil("_pos").cast("long"))).alias("_rank"))
-               .dropDuplicates([*keys, "q", "_rank"]))
-    # Two target ranks per key and quantile: small enough to broadcast to every slice.
-    hits = cum.join(F.broadcast(targets), keys, "inner").filter(
-        (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-    picked = hits.groupBy(*keys, "q").agg(
-        F.first("_pos").alias("_pos"),
-        F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"))
-    frac = F.col("_pos") - F.floor("_pos")
-    return picked.select(*keys, "q",
-                         (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
+    rows = long.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    place = F.col("q") * (F.col("_n") - 1)
+    ranges = rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    ranges = ranges.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).select(
+        *keys, "_low", "_high", "q", place.alias("_place"),
+        F.explode(F.array_distinct(F.array(F.floor(place), F.ceil(place))).cast("array<long>")).alias("_rank"))
+    # ``_left`` is the rank within the range. Ranks that share a range are searched together.
+    ranges = materialize(ranges.withColumn("_left", F.col("_rank")))
+    send = F.broadcast if ranges.count() <= FEW_RANGES else lambda df: df
+    key = [*keys, "_low", "_high"]
+    while not ranges.where("_low < _high").isEmpty():
+        open_ = ranges.where("_low < _high").select(*key).distinct()
+        here = [F.col(f"v.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+        inside = rows.alias("v").join(send(open_).alias("o"), [*here, F.col("_v").between(F.col("_low"), F.col("_high"))]).select(
+            *[f"o.{c}" for c in key], "_v")
+        parts = inside.groupBy(*key, _part(F.col("_v"), F.col("_low"), F.col("_high")).alias("_part")).agg(
+            F.count("*").alias("_count"), F.min("_v").alias("_from"), F.max("_v").alias("_to"))
+        upto = F.sum("_count").over(Window.partitionBy(*key).orderBy("_part"))
+        parts = parts.withColumn("_before", upto - F.col("_count")).alias("p")
+        r = ranges.where("_low < _high").alias("r")
+        falls = [F.col(f"r.{k}").eqNullSafe(F.col(f"p.{k}")) for k in key]
+        falls += [F.col("_left") >= F.col("_before"), F.col("_left") < F.col("_before") + F.col("_count")]
+        narrower = send(r).join(parts, falls).select(
+            *[f"r.{k}" for k in keys], F.col("_from").alias("_low"), F.col("_to").alias("_high"), "q", "_place", "_rank",
+            (F.col("_left") - F.col("_before")).alias("_left"))
+        ranges = materialize(ranges.where("_low = _high").unionByName(narrower))
+    share = F.col("_place") - F.floor("_place")
+    found = ranges.groupBy(*keys, "q").agg(F.first("_place").alias("_place"), F.min("_low").alias("_a"), F.max("_low").alias("_b"))
+    return found.select(*keys, "q", (F.col("_a") + share * (F.col("_b") - F.col("_a"))).alias("quantile"))

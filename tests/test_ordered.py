@@ -10,22 +10,22 @@ from fraudlens.operators.ordered import global_lag, global_running_sum
 from fraudlens.operators.quantiles import exact_quantiles
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_quantiles_match_numpy(spark, buckets, monkeypatch):
+@pytest.mark.parametrize("parts", [2, 30, 4096])
+def test_quantiles_match_numpy(spark, parts, monkeypatch):
     rng = np.random.default_rng(7)
-    # Two keys: one with heavy ties, one continuous, plus a NULL that is skipped.
-    a = rng.integers(0, 5, 500).astype(float)
-    b = rng.normal(size=301)
-    rows = [Row(k="a", v=float(x)) for x in a] + [Row(k="b", v=float(x)) for x in b] + [Row(k="b", v=None)]
+    # One key with heavy ties, one continuous, one of extremes, no key, plus a NULL that is skipped.
+    values = {"a": rng.integers(0, 5, 500).astype(float), "b": rng.normal(size=301), None: np.array([3.0, 1.0])}
+    if parts > 2:  # halving so wide a range takes too many rounds for a test
+        values["c"] = np.array([-1.7e308, 0.0, 5e-324, 0.01, 2.0, 1e9, 1.7e308])
+    rows = [Row(k=k, v=float(x)) for k, xs in values.items() for x in xs] + [Row(k="b", v=None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    monkeypatch.setattr("fraudlens.operators.ordered._default_buckets", lambda _df: buckets)
-    for limit in (0, 1000):
-        got = {(r.k, r.q): r.quantile
-               for r in exact_quantiles(df, ["k"], "v", [0.0, 0.25, 0.5, 0.9, 1.0],
-                                        max_distinct_in_task=limit).collect()}
-        for key, values in (("a", a), ("b", b)):
-            for q in (0.0, 0.25, 0.5, 0.9, 1.0):
-                assert got[(key, q)] == pytest.approx(np.quantile(values, q), rel=1e-12, abs=1e-12)
+    monkeypatch.setattr("fraudlens.operators.quantiles.PARTS", parts)
+    qs = [0.0, 0.25, 0.5, 0.9, 1.0] if parts > 30 else [0.25, 1.0]
+    got = {(r.k, r.q): r.quantile for r in exact_quantiles(df, ["k"], "v", qs).collect()}
+    assert len(got) == len(values) * len(qs)
+    for key, xs in values.items():
+        for q in qs:
+            assert got[(key, q)] == pytest.approx(np.quantile(xs, q), rel=1e-12, abs=1e-12)
 
 
 def test_running_sum_and_lag(spark):
