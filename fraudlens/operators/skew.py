@@ -15,9 +15,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, least_rows: int =
     Entries for hot keys (more than ``HOT_SHARE`` of the rows, and ``least_rows``) are sent to every task, so rows with such
     a key stay where they are. All other rows are shuffled by the key. ``rows`` are read twice and should be stored.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > least_rows)
-    hot = [r[0] for r in sizes.where(F.col("n") > F.lit(HOT_SHARE) * rows.count()).select(key).collect()]
-    hot = [k for k in hot if k is not None]
+    total = rows.count()
+    if total <= least_rows:
+        return rows.join(lookup, key)
+    sizes = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > max(least_rows, HOT_SHARE * total))
+    hot = [r[0] for r in sizes.select(key).collect() if r[0] is not None]
     if not hot:
         return rows.join(lookup, key)
     is_hot = F.col(key).isin(hot)
