@@ -213,10 +213,10 @@ def register_model(spark: SparkSession, registry: str, path: str) -> None:
     row.coalesce(1).write.mode("append").parquet(registry)
 
 
-def latest_model_path(spark: SparkSession, registry: str) -> str | None:
-    """The most recently registered model path, or None without a registry."""
+def latest_model_path(spark: SparkSession, registry: str, within: str = "") -> str | None:
+    """The most recently registered model path that begins with ``within``, or None without one."""
     try:
-        row = spark.read.parquet(registry).orderBy(F.col("saved_at").desc()).first()
+        row = spark.read.parquet(registry).where(F.col("path").startswith(within)).orderBy(F.col("saved_at").desc()).first()
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -9,6 +9,8 @@ running sum of ``fraudlens.operators.ordered``, never in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from fraudlens.operators.ordered import global_running_sum
 F1_EPSILON = 1e-6
 
 
-def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
+def _score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     return (scored.filter(F.col(score).isNotNull())
-            .groupBy(F.col(score).alias("threshold"))
+            .groupBy(*by, F.col(score).alias("threshold"))
             .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                  F.count_if(F.col(label) == 0).alias("_neg")))
 
@@ -116,22 +118,24 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def _area(counts: DataFrame) -> DataFrame:
+def _area(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """ROC area from the positives and negatives at each score and the positives above it.
 
     Numbers of pairs exceed whole-number types on large tables, so they are products of doubles.
     """
     pos, neg = F.col("_pos").cast("double"), F.col("_neg").cast("double")
-    return counts.agg(F.try_divide(F.sum(neg * (F.col("_above") + 0.5 * pos)), F.sum(pos) * F.sum(neg)).alias("roc_auc"))
+    return counts.groupBy(*by).agg(F.try_divide(F.sum(neg * (F.col("_above") + 0.5 * pos)), F.sum(pos) * F.sum(neg)).alias("roc_auc"))
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC area: the share of (positive, negative) pairs where the positive
-    scores higher, ties counting one half. NULL without both classes."""
-    counts = _score_counts(scored, label, score)
-    cum = global_running_sum(counts, "threshold", ["_pos"], descending=True)
+    scores higher, ties counting one half. NULL without both classes.
+
+    One row, or one for each value of the columns ``by``, which are not NULL."""
+    counts = _score_counts(scored, label, score, by)
+    cum = global_running_sum(counts, "threshold", ["_pos"], descending=True, partition_cols=by)
     above = F.col("_cum__pos") - F.col("_pos")
-    return _area(cum.select("_pos", "_neg", above.alias("_above")))
+    return _area(cum.select(*by, "_pos", "_neg", above.alias("_above")), by)
 
 
 def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.model import training, trials
 from fraudlens.model.encoding import fit_levels, fit_scaling, onehot_slots, scaled_expr
+from fraudlens.model.importance import input_importance
 from fraudlens.model.scoring import score_transactions
 from fraudlens.model.tuning import random_search
 from fraudlens.operators.metrics import alert_summary
@@ -89,25 +90,41 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(F.col("n_neg"), F.col("n_pos")).cast("double").alias("scale_pos_weight"))
 
 
+def keep_model(spark: SparkSession, data_dir: str, result: training.TrainingResult, kind: str) -> None:
+    """Save a model in a new folder under ``kind`` as the one that scoring loads from now on."""
+    path = posixpath.join(model_folder(spark, data_dir), kind, uuid.uuid4().hex)
+    training.save_model(result, path)
+    training.register_model(spark, _registry(spark, data_dir), path)
+
+
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted-tree classifier, save it, and report hold-out quality per class."""
     result = training.train_boosted_trees(history_features(spark, data_dir),
                                           raw_history=history(spark, data_dir), seed=SEED)
-    path = posixpath.join(model_folder(spark, data_dir), "runs", uuid.uuid4().hex)
-    training.save_model(result, path)
-    training.register_model(spark, _registry(spark, data_dir), path)
+    keep_model(spark, data_dir, result, "runs")
     return result.report
 
 
-def trained_model(spark: SparkSession, data_dir: str):
-    """The saved model for this table folder, training it first when absent."""
-    path = training.latest_model_path(spark, _registry(spark, data_dir))
+def trained_model(spark: SparkSession, data_dir: str, retrained: bool = True):
+    """The saved model for this table folder, training it first when absent.
+
+    With ``retrained=False``, the one trained on the history alone, also where a retrained model has replaced it.
+    """
+    within = "" if retrained else posixpath.join(model_folder(spark, data_dir), "runs")
+    path = training.latest_model_path(spark, _registry(spark, data_dir), within)
     if path is None:
         train_fraud_model(spark, data_dir).collect()
-        path = training.latest_model_path(spark, _registry(spark, data_dir))
+        path = training.latest_model_path(spark, _registry(spark, data_dir), within)
     return training.load_model(spark, path)
 
 
+def explain_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved model relies on each input, measured on the test rows of its split."""
+    model, meta = trained_model(spark, data_dir, retrained=False)
+    split = training.split_rows(history_features(spark, data_dir), seed=SEED)
+    return input_importance(materialize(split.where("is_test")), model, meta, seed=SEED)
+
+
 def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search of boosted-tree settings on a stratified tenth of the training rows."""
     split = training.split_rows(history_features(spark, data_dir), seed=SEED)
