@@ -33,12 +33,36 @@ GRAM_BUCKETS = 1 << 15
 SCRIPT_SHARE = 0.01
 #: Cost of changing the language between two words, in nats.
 SWITCH_PENALTY = 12.0
-#: A word speaks against a language by at most so many nats.
+#: A word speaks against a language by at most so many nats, and by so many against one that its script rules out. The latter
+#: is more than changing the language for this word alone, so such a language never gets it.
 WORD_LIMIT = 6.0
+RULED_OUT = 2 * SWITCH_PENALTY + 1
+#: Scripts without blanks between words are scored in pieces of so many letters.
+PIECE_LETTERS = 4
+UNSPACED = ("thai", "kana", "han")
 #: Words whose scores a task keeps at hand.
 CACHED_WORDS = 400_000
 
 
+_OTHER_SCRIPTS = {name: f"{chr(a)}-{chr(b)}" for name, (a, b) in SCRIPTS.items() if name != "latin"}
+_OTHER_SCRIPT = re.compile(f"[{''.join(_OTHER_SCRIPTS.values())}]")
+_WORDS = re.compile(r"\S+")
+#: Words, cut where the script changes and, in scripts without blanks, after a few letters.
+_PIECES = re.compile("|".join([
+    *(f"[{r}]{{1,{PIECE_LETTERS}}}" if name in UNSPACED else f"[{r}]+" for name, r in _OTHER_SCRIPTS.items()),
+    rf"[^\s{''.join(_OTHER_SCRIPTS.values())}]+"]))
+
+
+def _piece_pattern(text: str) -> re.Pattern:
+    return _PIECES if not text.isascii() and _OTHER_SCRIPT.search(text) else _WORDS
+
+
+def _pieces(text: str) -> list[str]:
+    """The words of a text, cut at changes of script."""
+    pattern = _piece_pattern(text)
+    return text.split() if pattern is _WORDS else pattern.findall(text)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Letter-group scores (one row for each bucket) and candidate languages by script."""
@@ -89,7 +113,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
             for name, group in batch.groupby("lang"):
                 seen = totals.setdefault(name, np.zeros(GRAM_BUCKETS + len(SCRIPTS) + 1, np.int64))
                 for run in runs(group["text"]):
-                    words = [w for t in run for w in map(_letters, t.split()) if w]
+                    words = [w for t in run for w in map(_letters, _pieces(t)) if w]
                     if words:
                         seen += np.bincount(_gram_buckets(words)[0], minlength=len(seen))
                         seen += np.bincount([GRAM_BUCKETS + _script(w) for w in words], minlength=len(seen))
@@ -153,11 +177,13 @@ class _WordScores:
             return
         buckets, starts = _gram_buckets([x for _, x in known])
         found = np.add.reduceat(self.model.grams[buckets], starts, axis=0)
-        found[~self.model.candidates[[_script(x) for _, x in known]]] = -np.inf
+        ruled_out = ~self.model.candidates[[_script(x) for _, x in known]]
+        found[ruled_out] = -np.inf
         top = found.max(axis=1, keepdims=True, initial=-np.inf)
         at = slice(self.used, self.used + len(known))
         with np.errstate(invalid="ignore"):  # no language has this script: the word says nothing
-            self.scores[at] = np.where(np.isfinite(top), np.maximum(found - top, -WORD_LIMIT), 0)
+            self.scores[at] = np.where(
+                np.isfinite(top), np.where(ruled_out, -RULED_OUT, np.maximum(found - top, -WORD_LIMIT)), 0)
         self.letters[at] = [len(x) for _, x in known]
         self.rows.update(zip((w for w, _ in known), range(at.start, at.stop)))
         self.used = at.stop
@@ -190,14 +216,14 @@ def _labeller(model: LanguageModel, penalty: float):
         path = best_path(scores, penalty)
         share = np.bincount(path, letters, minlength=k) / letters.sum()
         best = int(share.argmax())
-        starts = [m.start() for m in re.finditer(r"\S+", text)]
+        starts = [m.start() for m in _piece_pattern(text).finditer(text)]
         changes = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist()]
         edges = [0, *(starts[c] for c in changes[1:]), len(text)]
         spans = (f"{a}:{b}:{names[path[c]]}" for a, b, c in zip(edges, edges[1:], changes))
         return names[best], float(share[best]), ",".join(spans)
 
     def label(texts: list[str]) -> list[tuple[str, float, str]]:
-        split = [t.split() for t in texts]
+        split = [_pieces(t) for t in texts]
         cache.add({w for words in split for w in words})
         return [one(t, words) for t, words in zip(texts, split)]
 

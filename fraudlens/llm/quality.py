@@ -89,18 +89,22 @@ def fit_quality(rated: DataFrame, key: str = "doc_id", text: str = "text", grade
     rank = np.searchsorted(grades, data["grade"])
     at, value = np.concatenate(data["at"].tolist()), np.concatenate(data["n"].tolist())
     doc = np.repeat(np.arange(len(data)), data["at"].map(len))
-    above = rank[:, None] > np.arange(len(grades) - 1)[None, :]
+    each, edge = np.arange(len(data)), np.ones((len(data), 1))
     balance = (1 / np.bincount(rank, minlength=len(grades)))[rank]
     balance /= balance.sum()
     weights, cuts = np.zeros(BUCKETS), np.linspace(-1.0, 1.0, len(grades) - 1)
     square_w, square_c = np.full(BUCKETS, 1e-8), np.full(len(cuts), 1e-8)
-    for _ in range(steps):  # each cut is a logistic regression of "above it", all with the same weights
+    for _ in range(steps):  # towards the highest likelihood of the observed grades
         scale = np.bincount(doc, weights[at] * value, minlength=len(data))
-        error = (_grade_above(scale, cuts) - above) * balance[:, None]
-        slope = np.bincount(at, error.sum(axis=1)[doc] * value, minlength=BUCKETS) + 1e-6 * weights
+        above = np.hstack([edge, _grade_above(scale, cuts), 0 * edge])
+        # A grade's probability is the difference of the two neighbouring tails.
+        low, high = above[each, rank], above[each, rank + 1]
+        slope = np.bincount(at, ((low + high - 1) * balance)[doc] * value, minlength=BUCKETS) + 1e-6 * weights
         square_w += slope**2
         weights -= 0.5 * slope / np.sqrt(square_w)
-        slope = -error.sum(axis=0)
+        share = balance / np.maximum(low - high, 1e-9)
+        slope = (np.bincount(rank, low * (1 - low) * share, len(grades))[1:]
+                 - np.bincount(rank, high * (1 - high) * share, len(grades))[:-1])
         square_c += slope**2
         cuts = np.sort(cuts - 0.5 * slope / np.sqrt(square_c))
     return QualityModel(weights, cuts, grades)

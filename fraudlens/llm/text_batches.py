@@ -77,9 +77,9 @@ def text_function(make: Callable[[], Callable[[list[str]], Sequence[tuple]]], sc
     return apply.asNondeterministic()
 
 
-def share_by_hash(key: Column, share: Column | float) -> Column:
-    """True for about ``share`` of the keys, always the same ones."""
-    return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(float(1 << 30)) * share
+def share_by_hash(key: Column, share: Column | float, draw: str = "") -> Column:
+    """True for about ``share`` of the keys, always the same ones for one ``draw``; those of another are independent."""
+    return F.pmod(F.xxhash64(F.lit(draw), key), F.lit(1 << 30)) < F.lit(float(1 << 30)) * share
 
 
 def bounded_sample(df: DataFrame, by: str, key: str, per_value: int) -> DataFrame:
@@ -92,7 +92,7 @@ def bounded_sample(df: DataFrame, by: str, key: str, per_value: int) -> DataFram
     if not counts:
         return df.limit(0)
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_value / n))])
-    return df.where(share_by_hash(F.col(key), F.element_at(shares, F.col(by))))
+    return df.where(share_by_hash(F.col(key), F.element_at(shares, F.col(by)), f"{by} {per_value}"))
 
 
 def ordered_slice(df: DataFrame, key: str, n: int) -> Column:

@@ -28,16 +28,15 @@ TERM_LETTERS = (3, 12)
 #: A term occurs in at least so many toxic texts of the sample, and its odds of being in a
 #: toxic text are at least e to this power.
 MIN_TOXIC, MIN_WEIGHT = 4, 2.0
-#: The lexicon keeps the strongest terms and exceptions up to this number each.
-MAX_TERMS = 5000
 
 
 class _Folding(dict):
-    """Code point to folded text, worked out when first met: anything but a letter is a blank."""
+    """Code point to folded text, worked out when first met: a blank for anything but letters and what is invisible."""
 
     def __missing__(self, code: int) -> str:
         plain = unicodedata.normalize("NFKD", chr(code)).lower().translate(LOOKALIKES)
-        self[code] = "".join(c for c in plain if c.isalpha()) or ("" if unicodedata.combining(chr(code)) else " ")
+        unseen = unicodedata.category(chr(code)) in ("Cf", "Mn", "Me")  # joiners, soft hyphens, accents
+        self[code] = "".join(c for c in plain if c.isalpha()) or ("" if unseen else " ")
         return self[code]
 
 
@@ -45,8 +44,8 @@ _FOLDING = _Folding()
 
 
 def fold(text: str) -> str:
-    """Lower-case letters and blanks only, with look-alikes and digits read as plain letters."""
-    return text.translate(_FOLDING)
+    """Words of lower-case letters with one blank between them; look-alikes and digits are read as plain letters."""
+    return " ".join(text.translate(_FOLDING).split())
 
 
 @dataclass(frozen=True)
@@ -111,7 +110,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
                  per_class: int = 3000, exceptions: tuple[str, ...] = ()) -> ToxicLexicon:
     """Learn a lexicon from about ``per_class`` texts with each label, 0 and 1.
 
-    Terms are word beginnings that occur far more often in toxic texts. Words that begin
+    What the lexicon may hold is bounded by the words of that sample. Terms are word beginnings that occur far more often in toxic texts. Words that begin
     like a term but occur only in clean texts become exceptions, beside the phrases
     in ``exceptions``. Rows without a text or label are ignored; with only one label
     every text gets the share of that label as its score.
@@ -137,16 +136,16 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
     terms = (seen.where(F.length("word") >= low).select("bad", "good", F.explode(starts).alias("term"))
              .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where(F.col("bad") >= MIN_TOXIC).select("term", "bad", weight.alias("weight"))
-             .where(F.col("weight") >= MIN_WEIGHT).orderBy(F.desc(F.col("bad") * F.col("weight")), "term").limit(MAX_TERMS))
+             .where(F.col("weight") >= MIN_WEIGHT))
     weights = _drop_longer({r["term"]: r["weight"] for r in terms.collect()})
     if weights:
-        beginnings = F.array(*[F.lit(t.strip()) for t in weights if not t.endswith(" ")])
-        clean = (seen.where((F.col("bad") == 0) & (F.col("good") >= 2)
-                            & F.exists(beginnings, lambda t: F.startswith(F.col("word"), t)))
-                 .orderBy(F.desc("good"), "word").limit(MAX_TERMS))
-        for phrase in [*(r["word"] for r in clean.collect()), *exceptions]:
-            phrase = " " + " ".join(fold(phrase).split()) + " "
-            weights[phrase] = -sum(w for t, w in weights.items() if w > 0 and t in phrase)
+        found = _finder(weights)
+        known = labelled.sparkSession.createDataFrame([(t.strip(),) for t in weights if not t.endswith(" ")], "start string")
+        clean = (seen.where((F.col("bad") == 0) & (F.col("good") >= 2) & (F.length("word") >= low))
+                 .select("word", F.explode(F.transform(letters, lambda n: F.substring("word", F.lit(1), n))).alias("start"))
+                 .join(known, "start", "left_semi").select("word").distinct())
+        phrases = sorted({fold(p) for p in [*(r["word"] for r in clean.collect()), *exceptions]})
+        weights |= {f" {p} ": -weight for p, (weight, _) in zip(phrases, found(phrases))}
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find = _finder(weights)
