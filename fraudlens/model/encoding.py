@@ -14,11 +14,12 @@ expressions inside whole-stage code generation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,34 @@ def fit_levels(df: DataFrame, column: str) -> list[str]:
     return [r.v for r in rows]
 
 
+def fit_edges(df: DataFrame, columns: Sequence[str], label: str, max_bins: int) -> dict[str, list[float]]:
+    """Ascending boundaries that cut each column into at most ``max_bins`` bins.
+
+    A column with no more values than that gets a bin for each. In others each class sets as many boundaries, at its own
+    quantiles, so that rare frauds are told apart as finely as all other rows.
+    """
+    seen = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+    few = {c for c in columns if seen[c] <= 2 * max_bins}
+    known = df.filter(F.col(label).isNotNull())
+
+    def parts(classes: int) -> list[float]:
+        n = (max_bins - 1) // classes
+        return [i / (n + 1) for i in range(1, n + 1)]
+
+    rows = known.groupBy(label).agg(*[
+        F.collect_set(c).alias(c) if c in few else F.struct(*[
+            F.percentile_approx(F.nanvl(c, F.lit(None)), parts(k)).alias(f"by_{k}") for k in (1, 2)]).alias(c)
+        for c in columns]).collect()
+    edges = {}
+    for c in columns:
+        if c in few:
+            values = sorted({v for r in rows for v in r[c] if v == v})
+            edges[c] = values[1:] if len(values) <= max_bins else [values[len(values) * i // max_bins] for i in range(1, max_bins)]
+        else:
+            edges[c] = sorted({v for r in rows for v in r[c][f"by_{min(len(rows), 2)}"] or []})
+    return edges
+
+
 def scaled_expr(column: str, mean: float | None, std: float | None) -> Column:
     if mean is None or not std:
         return F.lit(0.0)
@@ -91,7 +120,10 @@ def onehot_sql(levels: dict[str, list[str]]) -> tuple[str, list[str]]:
 
 class FraudFeatureEncoder(Estimator):
     """Estimator for the model input vector: scaled numeric inputs, then the
-    one-hot blocks of the categorical inputs, in the given column order."""
+    one-hot blocks of the categorical inputs, in the given column order.
+
+    With ``maxBins``, each scaled input is replaced by the number of its bin (see :func:`fit_edges`).
+    Trees that cut inputs into as many bins learn the same from it, and many rows become equal."""
 
     numericCols = Param(Params._dummy(), "numericCols", "numeric inputs",
                         typeConverter=TypeConverters.toListString)
@@ -99,13 +131,17 @@ class FraudFeatureEncoder(Estimator):
                             typeConverter=TypeConverters.toListString)
     outputCol = Param(Params._dummy(), "outputCol", "vector column",
                       typeConverter=TypeConverters.toString)
+    maxBins = Param(Params._dummy(), "maxBins", "most bins of a numeric input; 0 keeps its values",
+                    typeConverter=TypeConverters.toInt)
+    labelCol = Param(Params._dummy(), "labelCol", "label, read only to place bins", typeConverter=TypeConverters.toString)
 
     @keyword_only
     def __init__(self, numericCols: list[str] | None = None,
-                 categoricalCols: list[str] | None = None, outputCol: str = "features"):
+                 categoricalCols: list[str] | None = None, outputCol: str = "features",
+                 maxBins: int = 0, labelCol: str = LABEL):
         super().__init__()
         self._setDefault(numericCols=list(NUMERIC_INPUTS), categoricalCols=list(CATEGORICAL_INPUTS),
-                         outputCol="features")
+                         outputCol="features", maxBins=0, labelCol=LABEL)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
@@ -116,10 +152,20 @@ class FraudFeatureEncoder(Estimator):
         scale = SQLTransformer(statement=scaling_sql(stats, "__scaled"))
         oh_statement, oh_names = onehot_sql(levels)
         onehot = SQLTransformer(statement=oh_statement)
-        assembler = VectorAssembler(inputCols=[c + "__scaled" for c in numeric] + oh_names,
+        inputs, stages = [c + "__scaled" for c in numeric], [scale, onehot]
+        if max_bins := self.getOrDefault(self.maxBins):
+            edges = fit_edges(scale.transform(dataset), inputs, self.getOrDefault(self.labelCol), max_bins)
+            cuts, bins = ([c + end for c in numeric] for end in ("__cut", "__bin"))
+            stages.append(Bucketizer(inputCols=inputs, outputCols=cuts, handleInvalid="keep",
+                                     splitsArray=[[-math.inf, *(edges[c] or [0.0]), math.inf] for c in inputs]))
+            # Trees take a Bucketizer's own columns for unordered categories; computed ones are numbers.
+            stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
+                f"{_ident(a)} + 0D AS {_ident(b)}" for a, b in zip(cuts, bins)) + " FROM __THIS__"))
+            inputs = bins
+        assembler = VectorAssembler(inputCols=inputs + oh_names,
                                     outputCol=self.getOrDefault(self.outputCol),
                                     handleInvalid="keep")
-        return PipelineModel([scale, onehot, assembler])
+        return PipelineModel([*stages, assembler])
 
 
 class ClassWeigher(Estimator):

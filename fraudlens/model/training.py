@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from fraudlens.operators import metrics
 from fraudlens.operators.features import exact_median_gap
 from fraudlens.operators.sampling import stratified_split, stratified_subsample
 from fraudlens.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
-from fraudlens.session import ensure_checkpoint_dir, materialize
+from fraudlens.session import ensure_checkpoint_dir, materialize, tasks_for_passes
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -114,6 +114,19 @@ def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
     return stratified_split(materialize(features), test_size, seed=seed)
 
 
+def merge_equal_rows(encoded: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row for all rows with the same label and model input, with the sum of their weights, spread for many passes.
+
+    Trees fitted to all rows, without drawing from them, learn the same from both. The order of rows does not depend on that of
+    ``encoded``.
+    """
+    merged = materialize(encoded.groupBy(label, "weight", vector_to_array("features").alias("_input"))
+                         .agg(F.count("*").alias("_rows")))
+    keys = ["_input", label, "weight"]
+    return merged.repartition(tasks_for_passes(merged), *keys).sortWithinPartitions(*keys).select(
+        label, (F.col("weight") * F.col("_rows")).alias("weight"), array_to_vector("_input").alias("features"))
+
+
 def fit_boosted_trees(train: DataFrame, settings: BoostedTreeSettings | None = None, validation_size: float = 0.2,
                       seed: int = 42, label: str = LABEL, negative_fraction: float | None = None,
                       numeric: Sequence[str] = NUMERIC_INPUTS,
@@ -136,11 +149,16 @@ def fit_boosted_trees(train: DataFrame, settings: BoostedTreeSettings | None = N
 
     encoding = Pipeline(stages=[
         ClassWeigher(labelCol=label, balance="positive"),
-        FraudFeatureEncoder(numericCols=list(numeric), categoricalCols=list(categorical))]).fit(train)
+        FraudFeatureEncoder(numericCols=list(numeric), categoricalCols=list(categorical), labelCol=label,
+                            maxBins=settings.max_bins)]).fit(parts.drop("is_test"))
     encoded = encoding.transform(fit_rows)
     if negative_fraction is not None:
         encoded = encoded.withColumn("weight", F.when(F.col(label) == 0, F.col("weight") / negative_fraction)
                                      .otherwise(F.col("weight")))
+    if settings.subsampling_rate == 1:
+        encoded = merge_equal_rows(encoded, label)
+    else:
+        encoded = encoded.repartition(tasks_for_passes(encoded))
     model = PipelineModel([encoding.stages[1], boosted_trees(settings, label).fit(encoded)])
     return model, tune_threshold(fraud_probability(model.transform(valid_rows)), label)
 
@@ -188,9 +206,9 @@ def train_random_forest(features: DataFrame, test_size: float = 0.3, seed: int =
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="weight",
                                     numTrees=num_trees, maxDepth=max_depth, seed=seed,
                                     cacheNodeIds=True, checkpointInterval=10)
-    fitted = Pipeline(stages=[ClassWeigher(labelCol=label, balance="both"),
-                              FraudFeatureEncoder(), forest]).fit(train)
-    model = PipelineModel(fitted.stages[1:])
+    encoding = Pipeline(stages=[ClassWeigher(labelCol=label, balance="both"), FraudFeatureEncoder()]).fit(train)
+    encoded = encoding.transform(train).select("features", label, "weight")
+    model = PipelineModel([encoding.stages[1], forest.fit(encoded.repartition(tasks_for_passes(train)))])
     report = quality_report(fraud_probability(model.transform(test)), threshold, label)
     return report.drop("threshold")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Rows of a task in work that passes over the same rows again and again: fewer cost more to start than to read, more fill its memory.
+ROWS_OF_TASK = 25_000, 2_000_000
+
+
+def tasks_for_passes(df: DataFrame, at_once: int = 1) -> int:
+    """How many partitions suit ``df`` for an algorithm that passes over it many times, with a result from each task.
+
+    One for each core, shared among ``at_once`` such jobs, as each further one costs its start and its result in every
+    pass; fewer for small tables.
+    """
+    least, most = ROWS_OF_TASK
+    n, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(max(2, cores // at_once), math.ceil(n / least)), math.ceil(n / most))

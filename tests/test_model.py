@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fraudlens.model import training
-from fraudlens.model.encoding import FraudFeatureEncoder, fit_levels, fit_scaling, onehot_slots, scaled_expr
+from fraudlens.model.encoding import FraudFeatureEncoder, fit_edges, fit_levels, fit_scaling, onehot_slots, scaled_expr
 from fraudlens.model.scoring import score_features, score_transactions
 from fraudlens.model.tuning import GRID, draw_settings, random_search
 from fraudlens.operators.features import engineer_features
@@ -97,6 +97,31 @@ def test_model_reads_the_chosen_inputs(spark, sf_tiny):
     assert all(r.f1 == pytest.approx(1.0) for r in result.report.collect())
 
 
+def test_trees_learn_the_same_from_merged_rows(spark):
+    # Made-up rows in uneven numbers, some of them with the same input and another label.
+    draw = F.pmod(F.xxhash64("id"), F.lit(1000))
+    rows = spark.range(2000).select(
+        F.col("id").alias("txn_id"), F.floor(F.sqrt(draw / 3)).cast("double").alias("x"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("k"),
+        ((draw > 700) & (F.col("id") % 7 > 0)).cast("int").alias("isFraud"), F.lit(2.0).alias("weight"))
+    encoder = FraudFeatureEncoder(numericCols=["x"], categoricalCols=["k"], maxBins=32).fit(rows)
+    encoded = encoder.transform(rows)
+    merged = training.merge_equal_rows(encoded)
+    assert merged.count() < 80 and merged.agg(F.sum("weight")).first()[0] == 4000.0
+    trees = [training.boosted_trees(SMALL).fit(d).transform(encoded).select("txn_id", vector_to_array("probability")[1].alias("p"))
+             for d in (encoded, merged)]
+    a, b = ({r.txn_id: r.p for r in t.collect()} for t in trees)
+    assert a == pytest.approx(b) and max(a.values()) > 0.8
+
+
+def test_edges_follow_both_classes(spark):
+    # Made-up values: frauds lie in the top thousandth, where quantiles of all rows would set one boundary at most.
+    rows = spark.range(100_000).select(F.col("id").cast("double").alias("x"), (F.col("id") % 3).cast("double").alias("few"),
+                                       (F.col("id") >= 99_900).cast("int").alias("isFraud"))
+    edges = fit_edges(rows, ["x", "few"], "isFraud", 32)
+    assert edges["few"] == [1.0, 2.0]
+    assert len(edges["x"]) <= 31 and sum(e >= 99_900 for e in edges["x"]) == 15 and edges["x"] == sorted(set(edges["x"]))
+
+
 def test_scoring_reports_missing_inputs(trained, spark, sf_tiny):
     feats = engineer_features(new_batch(spark, sf_tiny), require_label=False).drop("tx_type")
     with pytest.raises(ValueError, match="tx_type"):
