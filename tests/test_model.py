@@ -7,11 +7,12 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fraudlens.model import training
+from fraudlens.model.boosting import NO_CUT, BinnedBoostedTrees, route
 from fraudlens.model.encoding import FraudFeatureEncoder, fit_edges, fit_levels, fit_scaling, onehot_slots, scaled_expr
 from fraudlens.model.scoring import score_features, score_transactions
 from fraudlens.model.tuning import GRID, draw_settings, random_search
@@ -113,6 +114,52 @@ def test_trees_learn_the_same_from_merged_rows(spark):
     assert a == pytest.approx(b) and max(a.values()) > 0.8
 
 
+def test_binned_trees_take_the_best_splits(spark):
+    # Made-up rows: the label depends on two inputs together, and the third one is noise.
+    rows = spark.range(4000).select(
+        F.array(*[(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(n))).cast("double") for i, n in enumerate((20, 2, 9))]).alias("x"), F.lit(3.0).alias("weight"))
+    rows = rows.withColumn("label", ((F.col("x")[0] > 11) & (F.col("x")[1] == 1)).cast("int")).repartition(3)
+    data = rows.select("x", "label", "weight", array_to_vector("x").alias("features"))
+    model = BinnedBoostedTrees(maxIter=30, maxDepth=3, stepSize=0.5).fit(data)
+    for feature, cut, _ in model._arrays()[:3]:
+        assert {(int(f), int(c)) for f, c in zip(feature, cut) if c < NO_CUT} == {(0, 11), (1, 0)}
+    got = model.transform(data).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
+    assert (abs(got.p - got.label) < 0.02).all()
+
+
+def test_first_tree_by_brute_force(spark):
+    # Sums over siblings, groups of inputs and several tasks must give the same tree as a plain search over all rows.
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.integers(0, n, 3000) for n in (30, 2, 2, 3, 17)])
+    y = (x[:, 0] * (1 + x[:, 1]) + 9 * x[:, 3] + rng.normal(0, 9, 3000) > 45).astype(int)
+    w = np.where(y == 1, 4.0, 1.0)
+    data = spark.createDataFrame([Row(label=int(b), weight=float(c), v=[float(e) for e in a]) for a, b, c in zip(x, y, w)])
+    model = BinnedBoostedTrees(maxIter=1, maxDepth=4, stepSize=1.0).fit(data.repartition(3).withColumn("features", array_to_vector("v")))
+    g, h = w * (0.5 - y), w / 4
+
+    def value(rows):
+        return -g[rows].sum() / (h[rows].sum() + 1)
+
+    def grow(rows, depth):
+        best = (1e-6, None)
+        for i in range(x.shape[1] if depth else 0):
+            for c in range(x[:, i].max()):
+                left, right = rows & (x[:, i] <= c), rows & (x[:, i] > c)
+                if min(h[left].sum(), h[right].sum()) >= 1:
+                    gain = sum(s * g[r].sum() ** 2 / (h[r].sum() + 1) for s, r in ((1, left), (1, right), (-1, rows)))
+                    best = max(best, (gain, (left, right)), key=lambda b: b[0])
+        if best[1] is None:
+            margin[rows] = value(rows)
+        else:
+            for part in best[1]:
+                grow(part, depth - 1)
+
+    margin = np.zeros(len(y))
+    grow(np.ones(len(y), bool), 4)
+    feature, cut, ends = model._arrays()[0]
+    assert np.allclose(ends[route(np.ascontiguousarray(x.T.astype(np.uint8)), feature, cut, 4) - 16], margin)
+
+
 def test_edges_follow_both_classes(spark):
     # Made-up values: frauds lie in the top thousandth, where quantiles of all rows would set one boundary at most.
     rows = spark.range(100_000).select(F.col("id").cast("double").alias("x"), (F.col("id") % 3).cast("double").alias("few"),
