@@ -34,7 +34,7 @@ from fraudlens.model.forest import BinnedForest
 from fraudlens.operators import metrics
 from fraudlens.operators.features import exact_median_gap
 from fraudlens.operators.sampling import stratified_split, stratified_subsample
-from fraudlens.schema import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
+from fraudlens.schema import CATEGORICAL_INPUTS, ID, LABEL, NUMERIC_INPUTS
 from fraudlens.session import ensure_checkpoint_dir, materialize, tasks_for_passes
 
 DEFAULT_THRESHOLD = 0.5
@@ -126,6 +126,12 @@ def split_rows(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
     return stratified_split(materialize(features), test_size, seed=seed)
 
 
+def model_columns(features: DataFrame, *more: str, label: str = LABEL,
+                  inputs: Sequence[str] = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)) -> DataFrame:
+    """Only what splitting, training and testing read of engineered rows, and the columns ``more``; others are not worth storing."""
+    return features.select(*[c for c in features.columns if c in {ID, label, *inputs, *more}])
+
+
 def merge_equal_rows(encoded: DataFrame, label: str = LABEL) -> DataFrame:
     """One row for all rows with the same label and model input, with the sum of their weights, spread for many passes.
 
@@ -180,7 +186,7 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
                         validation_size: float = 0.2, seed: int = 42, label: str = LABEL,
                         negative_fraction: float | None = None,
                         numeric: Sequence[str] = NUMERIC_INPUTS,
-                        categorical: Sequence[str] = CATEGORICAL_INPUTS) -> TrainingResult:
+                        categorical: Sequence[str] = CATEGORICAL_INPUTS, gap_fill: float = 0.0) -> TrainingResult:
     """Fit the encoding and boosted trees, tune the threshold, report on test rows.
 
     ``numeric`` and ``categorical`` name the columns of ``features`` that the model reads, for
@@ -190,9 +196,12 @@ def train_boosted_trees(features: DataFrame, raw_history: DataFrame | None = Non
     ``negative_fraction`` to fit on every fraud and an exact seeded fraction of the
     other training rows, each weighing for those left out. Scaling and class weight are
     fitted on all training rows. Validation and test rows are never subsampled.
+
+    The model keeps ``gap_fill`` for rows to score, or the median gap of ``raw_history`` if that is given.
     """
-    split = split_rows(features, test_size, seed)
-    gap_fill = sender_gap_median(raw_history) if raw_history is not None else 0.0
+    split = split_rows(model_columns(features, label=label, inputs=[*numeric, *categorical]), test_size, seed)
+    if raw_history is not None:
+        gap_fill = sender_gap_median(raw_history)
     return train_on_split(split, gap_fill, settings=settings, validation_size=validation_size, seed=seed, label=label,
                           negative_fraction=negative_fraction, numeric=numeric, categorical=categorical)
 
@@ -212,7 +221,7 @@ def train_random_forest(features: DataFrame, test_size: float = 0.3, seed: int =
     """Random forest with balanced class weights ``n / (2 * n_class)`` on the same
     split and encoding; per-class test quality at ``threshold``."""
     ensure_checkpoint_dir(features.sparkSession)
-    split = split_rows(features, test_size, seed)
+    split = split_rows(model_columns(features, label=label), test_size, seed)
     train = materialize(split.filter(~F.col("is_test")).drop("is_test"))
     test = split.filter(F.col("is_test")).drop("is_test")
     weights = class_weights(train, label, "both")

@@ -6,7 +6,9 @@ step. The plain way to get them is one window partitioned by the sender. That pu
 every row of a sender into one task, and in this data one cash agent sends a large
 share of all transactions, so one task would hold a large share of the table.
 
-``ordered_scan`` splits each group into chunks that follow the sort order: rows
+Senders with up to ``chunk_width`` rows fit that plain window, so ``ordered_scan`` uses it for
+them: one shuffle and one sort of their rows. Larger ones, of which a table has at most its
+number of rows divided by ``chunk_width``, are split into chunks that follow the sort order: rows
 with the same group key, the same order value and the same block of
 ``chunk_width`` tie-break values. The tie-break is unique, so no chunk holds more
 than ``chunk_width`` rows however hot its key is. The plan then
@@ -55,9 +57,40 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value
     * ``_prior_std``   their sample standard deviation, NULL below two values
 
     ``per_group`` (one row per group key) adds its other columns to every row of
-    the group; it is joined to the chunk table rather than the rows.
+    the group; it is joined to the chunk table rather than the rows, so all groups are split into chunks.
     """
     keys = list(keys)
+    if per_group is not None:
+        return _chunked_scan(df, keys, order, tie, value, chunk_width, per_group)
+    names = [f"_large_{i}" for i in range(len(keys))]
+    large = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count("*").alias("_rows")).filter(
+        F.col("_rows") > chunk_width).select(*names)
+    is_large = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    few, many = (df.join(F.broadcast(large), is_large, how) for how in ("left_anti", "left_semi"))
+    return _plain_scan(few, keys, order, tie, value).unionByName(_chunked_scan(many, keys, order, tie, value, chunk_width))
+
+
+def _plain_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str) -> DataFrame:
+    """:func:`ordered_scan` with all rows of a group in one task."""
+    v = F.col(value)
+    ordered = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last(), F.col(tie).asc())
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumns({
+        "_rn": F.row_number().over(ordered).cast("long"), "_prev_order": F.lag(order).over(ordered),
+        "_cum_sum": F.sum(v).over(ordered.rowsBetween(Window.unboundedPreceding, 0)), "_prior_n": F.count(v).over(earlier),
+        "_mean": F.avg(v).over(earlier), "_std": F.stddev_samp(v).over(earlier),
+        "_low": F.min(v).over(earlier), "_high": F.max(v).over(earlier),
+    })
+    equal = F.col("_low") == F.col("_high")
+    return out.withColumns({
+        "_prior_mean": F.when(equal, F.col("_low")).otherwise(F.col("_mean")),
+        "_prior_std": F.when(F.col("_prior_n") > 1, F.when(equal, F.lit(0.0)).otherwise(F.col("_std"))),
+    }).drop("_mean", "_std", "_low", "_high")
+
+
+def _chunked_scan(df: DataFrame, keys: Sequence[str], order: str, tie: str, value: str, chunk_width: int,
+                  per_group: DataFrame | None = None) -> DataFrame:
+    """:func:`ordered_scan` with at most ``chunk_width`` rows of a group in one task."""
     v = F.col(value)
     rows = df.withColumn("_chunk", F.floor(F.col(tie) / F.lit(chunk_width)).cast("long"))
     chunk_key = [*keys, order, "_chunk"]

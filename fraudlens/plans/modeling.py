@@ -20,6 +20,7 @@ from fraudlens.model.encoding import fit_levels, fit_scaling, onehot_slots, scal
 from fraudlens.model.importance import input_importance
 from fraudlens.model.scoring import score_transactions
 from fraudlens.model.tuning import random_search
+from fraudlens.operators.features import engineer_features
 from fraudlens.operators.metrics import alert_summary
 from fraudlens.operators.sampling import kfold_assign, stratified_fraction
 from fraudlens.plans.features import history_features
@@ -99,8 +100,9 @@ def keep_model(spark: SparkSession, data_dir: str, result: training.TrainingResu
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted-tree classifier, save it, and report hold-out quality per class."""
-    result = training.train_boosted_trees(history_features(spark, data_dir),
-                                          raw_history=history(spark, data_dir), seed=SEED)
+    rows = history(spark, data_dir)
+    gap = training.sender_gap_median(rows)
+    result = training.train_boosted_trees(engineer_features(rows, gap_fill=gap), gap_fill=gap, seed=SEED)
     keep_model(spark, data_dir, result, "runs")
     return result.report
 

@@ -62,3 +62,13 @@ def test_equal_values_have_zero_spread_until_one_differs(spark, width):
     _assert_equals_direct(df, width)
     out = ordered_scan(df, ["sender"], "step", "id", "v", chunk_width=width).collect()
     assert all(r._prior_std == 0.0 for r in out if 2 <= r.id % 100 <= r.id // 100)
+
+
+def test_small_groups_are_shuffled_once(spark):
+    """Only the count of rows by group and one window over them need an exchange."""
+    df = spark.createDataFrame(_rows(5), "id long, sender string, step long, v double")
+    out = ordered_scan(df, ["sender"], "step", "id", "v")
+    assert out.count() == 400
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") <= 2, plan
